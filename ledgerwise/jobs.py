@@ -10,7 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwise.plans import activity, anomalies, history, profiles, reports
+from pyspark.sql import functions as F
+
+from ledgerwise.plans import activity, anomalies, deletes, history, integrity, loads, profiles, reports, transfers
+from ledgerwise.sources import writers
 from ledgerwise.sources.loader import load_bank
 
 
@@ -172,3 +175,167 @@ def approx_monthly_active_accounts(spark: SparkSession, path: str) -> DataFrame:
 
 def heavy_hitter_accounts(spark: SparkSession, path: str) -> DataFrame:
     return profiles.heavy_hitter_accounts(load_bank(spark, path))
+
+
+def check_not_null(spark: SparkSession, path: str) -> DataFrame:
+    return integrity.check_not_null(load_bank(spark, path))
+
+
+def check_primary_keys(spark: SparkSession, path: str) -> DataFrame:
+    return integrity.check_primary_keys(load_bank(spark, path))
+
+
+def check_unique(spark: SparkSession, path: str) -> DataFrame:
+    return integrity.check_unique(load_bank(spark, path))
+
+
+def check_domains(spark: SparkSession, path: str) -> DataFrame:
+    return integrity.check_domains(load_bank(spark, path))
+
+
+def check_types(spark: SparkSession, path: str) -> DataFrame:
+    return integrity.check_types(load_bank(spark, path))
+
+
+def check_foreign_keys(spark: SparkSession, path: str) -> DataFrame:
+    return integrity.check_foreign_keys(load_bank(spark, path))
+
+
+def integrity_report(spark: SparkSession, path: str) -> DataFrame:
+    return integrity.integrity_report(load_bank(spark, path))
+
+
+def load_bank_report(spark: SparkSession, path: str) -> DataFrame:
+    """Rows read per table under the declared schemas."""
+    return loads.load_report(load_bank(spark, path))
+
+
+def validated_load(spark: SparkSession, path: str) -> DataFrame:
+    return loads.validated_load(load_bank(spark, path))
+
+
+def reload_bank(spark: SparkSession, path: str) -> DataFrame:
+    """Reload the snapshot into the session's work area (a new version each run)."""
+    return loads.reload_bank(load_bank(spark, path), writers.work_folder(spark, "reload_bank"))
+
+
+def write_clustered_transactions(spark: SparkSession, path: str) -> DataFrame:
+    return loads.write_clustered_transactions(load_bank(spark, path))
+
+
+def dedupe_transactions(spark: SparkSession, path: str) -> DataFrame:
+    return loads.dedupe_transactions(load_bank(spark, path))
+
+
+# Default purge used by the delete jobs: customers who own no account, the
+# usual offboarding case; it passes the restrict rule and cascades to the
+# bridge tables.
+def _customers_without_accounts(bank) -> DataFrame:
+    return bank.customers.select("id").join(
+        bank.accounts.select(F.col("customer_id").alias("id")), "id", "left_anti"
+    )
+
+
+def delete_rows(spark: SparkSession, path: str) -> DataFrame:
+    bank = load_bank(spark, path)
+    return deletes.delete_rows(bank, "customers", _customers_without_accounts(bank))
+
+
+def delete_cascade(spark: SparkSession, path: str) -> DataFrame:
+    bank = load_bank(spark, path)
+    return deletes.delete_cascade(bank, "customers", _customers_without_accounts(bank))
+
+
+def delete_restrict(spark: SparkSession, path: str) -> DataFrame:
+    """Which rows forbid purging closed accounts."""
+    bank = load_bank(spark, path)
+    closed = bank.accounts.filter(F.lower(F.trim("statut")) == "closed").select("id")
+    return deletes.delete_restrict(bank, "accounts", closed)
+
+
+def delete_set_null(spark: SparkSession, path: str) -> DataFrame:
+    """References cleared by purging failed ledger rows."""
+    bank = load_bank(spark, path)
+    failed = bank.transactions.filter(F.lower(F.trim("status")) == "failed").select("id")
+    return deletes.delete_set_null(bank, "transactions", failed)
+
+
+def validate_transfers(spark: SparkSession, path: str) -> DataFrame:
+    return transfers.validate_transfers(load_bank(spark, path))
+
+
+def settle_transfers(spark: SparkSession, path: str) -> DataFrame:
+    """Settle the batch, write every output as a new version, return the decisions."""
+    bank = load_bank(spark, path)
+    version = transfers.SettlementRun(bank).run()
+    return spark.read.parquet(f"{version}/settlement.parquet")
+
+
+def apply_balance_changes(spark: SparkSession, path: str) -> DataFrame:
+    bank = load_bank(spark, path)
+    return transfers.apply_balance_changes(bank, transfers.settle_transfers(bank))
+
+
+def _numbered(bank):
+    return transfers.accepted_transfers(transfers.settle_transfers(bank), bank)
+
+
+def post_transfer_legs(spark: SparkSession, path: str) -> DataFrame:
+    return transfers.post_transfer_legs(_numbered(load_bank(spark, path)))
+
+
+def audit_transfers(spark: SparkSession, path: str) -> DataFrame:
+    return transfers.audit_transfers(_numbered(load_bank(spark, path)))
+
+
+def link_audit_customers(spark: SparkSession, path: str) -> DataFrame:
+    bank = load_bank(spark, path)
+    return transfers.link_audit_customers(bank, _numbered(bank))
+
+
+def transfer_receipts(spark: SparkSession, path: str) -> DataFrame:
+    return transfers.transfer_receipts(_numbered(load_bank(spark, path)))
+
+
+def transfer_rejection_summary(spark: SparkSession, path: str) -> DataFrame:
+    return transfers.transfer_rejection_summary(transfers.settle_transfers(load_bank(spark, path)))
+
+
+def append_transactions(spark: SparkSession, path: str) -> DataFrame:
+    """The ledger with the settled batch's legs appended, written as a new version."""
+    bank = load_bank(spark, path)
+    legs = transfers.post_transfer_legs(_numbered(bank))
+    appended = bank.transactions.select(*loads.LEDGER_COLUMNS).unionByName(legs)
+    out = writers.write_new_version(appended, writers.work_folder(spark, "append_transactions"), "transactions")
+    return spark.read.schema(appended.schema).parquet(out)
+
+
+def set_account_status(spark: SparkSession, path: str) -> DataFrame:
+    return transfers.set_account_status(load_bank(spark, path))
+
+
+def account_status_as_of(spark: SparkSession, path: str) -> DataFrame:
+    """Statuses at the start of the transfer batch (its earliest request time)."""
+    bank = load_bank(spark, path)
+    at = bank.transfer_requests.agg(F.min("requested_at")).first()[0]
+    return transfers.account_status_as_of(bank, at)
+
+
+def merge_account_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """Next accounts snapshot, written to a new version and read back."""
+    bank = load_bank(spark, path)
+    balances = transfers.apply_balance_changes(bank, transfers.settle_transfers(bank))
+    merged = transfers.merge_account_snapshot(bank, balances, transfers.set_account_status(bank))
+    out = writers.write_new_version(merged, writers.work_folder(spark, "merge_account_snapshot"), "accounts")
+    return spark.read.schema(merged.schema).parquet(out)
+
+
+def apply_defaults(spark: SparkSession, path: str) -> DataFrame:
+    """Stage the batch as ledger rows, stamped with the batch's latest request time."""
+    bank = load_bank(spark, path)
+    now = bank.transfer_requests.agg(F.max("requested_at")).first()[0]
+    return transfers.apply_defaults(bank.transfer_requests, now)
+
+
+def assign_ids(spark: SparkSession, path: str) -> DataFrame:
+    return transfers.assign_ids(load_bank(spark, path))

@@ -1,0 +1,112 @@
+"""Running sums per key that stay balanced when one key holds most rows.
+
+``Window.partitionBy(key).orderBy(...)`` sends every row of a key to one
+task, so an account holding a third of all rows would run in one task. Here
+the rows are range-partitioned on (key, order): a hot key spans several
+partitions. Each partition computes its local running sums (numpy over Arrow
+batches, carrying the last key's total from batch to batch), and the totals a
+key accumulated in earlier partitions are added from a carry table with one
+row per partition, so the table that is broadcast is bounded by the
+partition count.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _local_sums(key: str, values: Sequence[str], outs: Sequence[str]):
+    def run(batches):
+        pid = TaskContext.get().partitionId()
+        carry_key = None
+        carry = np.zeros(len(values), dtype=np.int64)
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            keys = pdf[key].to_numpy()
+            start = np.ones(len(keys), dtype=bool)
+            start[1:] = keys[1:] != keys[:-1]
+            group = np.cumsum(start) - 1
+            out = pdf.copy()
+            for j, (v, o) in enumerate(zip(values, outs)):
+                vals = pdf[v].to_numpy(dtype=np.int64)
+                cum = np.cumsum(vals)
+                # restart the running sum at each new key inside the batch
+                base = np.concatenate(([0], cum))[np.flatnonzero(start)]
+                cum = cum - base[group]
+                if carry_key is not None:
+                    cum = cum + np.where(keys == carry_key, carry[j], 0)
+                out[o] = cum
+            carry_key = keys[-1]
+            carry = np.array([out[o].to_numpy()[-1] for o in outs], dtype=np.int64)
+            out["_sc_pid"] = pid
+            yield out
+
+    return run
+
+
+def running_sums(
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    values: Sequence[str],
+    outs: Sequence[str],
+    inclusive: bool = False,
+) -> DataFrame:
+    """Per-``key`` running sums of integer ``values`` in ``order`` (a total order within a key).
+
+    ``outs`` name the result columns; sums are exclusive (strictly earlier
+    rows) unless ``inclusive``. Values must be long integers (money in cents).
+    """
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort = [key, *order]
+    ranged = df.repartitionByRange(parts, *sort).sortWithinPartitions(*sort)
+    schema = T.StructType(
+        df.schema.fields
+        + [T.StructField(o, T.LongType()) for o in outs]
+        + [T.StructField("_sc_pid", T.IntegerType())]
+    )
+    local = ranged.mapInPandas(_local_sums(key, values, outs), schema)
+    # Every consumer below must see the same partitions: pin them.
+    local = local.checkpoint(eager=True)
+    last = F.struct(*[F.col(c) for c in sort])
+    summary = local.groupBy("_sc_pid").agg(
+        F.min(key).alias("_sc_first"),
+        F.max(key).alias("_sc_last"),
+        *[F.max_by(F.col(o), last).alias(f"_sc_tot{j}") for j, o in enumerate(outs)],
+    )
+    # One row per partition: small and bounded whatever the data size.
+    by_last = Window.partitionBy("_sc_last").orderBy("_sc_pid").rowsBetween(Window.unboundedPreceding, 0)
+    w = Window.orderBy("_sc_pid")
+    chained = summary.select(
+        "_sc_pid",
+        "_sc_first",
+        "_sc_last",
+        *[F.sum(f"_sc_tot{j}").over(by_last).alias(f"_sc_chain{j}") for j in range(len(outs))],
+    )
+    carries = chained.select(
+        "_sc_pid",
+        "_sc_first",
+        *[
+            F.when(F.lag("_sc_last").over(w) == F.col("_sc_first"), F.lag(f"_sc_chain{j}").over(w))
+            .otherwise(F.lit(0))
+            .alias(f"_sc_carry{j}")
+            for j in range(len(outs))
+        ],
+    )
+    joined = local.join(F.broadcast(carries), "_sc_pid", "inner")
+    cols = []
+    for j, (v, o) in enumerate(zip(values, outs)):
+        total = F.col(o) + F.when(F.col(key) == F.col("_sc_first"), F.col(f"_sc_carry{j}")).otherwise(F.lit(0))
+        if not inclusive:
+            total = total - F.col(v)
+        cols.append(total.cast("bigint").alias(o))
+    return joined.select(*[F.col(c) for c in df.columns], *cols)
