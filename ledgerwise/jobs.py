@@ -339,3 +339,27 @@ def apply_defaults(spark: SparkSession, path: str) -> DataFrame:
 
 def assign_ids(spark: SparkSession, path: str) -> DataFrame:
     return transfers.assign_ids(load_bank(spark, path))
+
+
+def run_analytics_reports(spark: SparkSession, path: str) -> DataFrame:
+    from ledgerwise.plans import manifest
+
+    return manifest.run_analytics_reports(load_bank(spark, path))
+
+
+def transfer_network_components(spark: SparkSession, path: str) -> DataFrame:
+    from ledgerwise.plans import network
+
+    return network.transfer_network_components(load_bank(spark, path))
+
+
+def account_behaviour_clusters(spark: SparkSession, path: str) -> DataFrame:
+    from ledgerwise.plans import segments
+
+    return segments.account_behaviour_clusters(load_bank(spark, path))
+
+
+def learned_transaction_outliers(spark: SparkSession, path: str) -> DataFrame:
+    from ledgerwise.plans import segments
+
+    return segments.learned_transaction_outliers(load_bank(spark, path))

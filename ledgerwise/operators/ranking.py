@@ -105,7 +105,13 @@ def _common_type(df: DataFrame, specs: Sequence[RankSpec]) -> T.DataType:
 
 
 def rank_columns(df: DataFrame, key: str, specs: Sequence[RankSpec]) -> DataFrame:
-    """Add the ranks described by ``specs`` to ``df``; ``key`` must be unique."""
+    """Add the ranks described by ``specs`` to ``df``; ``key`` must be unique.
+
+    ``df`` is checkpointed first: the range partitioner samples its input and
+    the result is joined back to it, and neither should recompute the
+    aggregation that produced it.
+    """
+    df = df.checkpoint(eager=True)
     vtype = _common_type(df, specs)
     entries = []
     for i, s in enumerate(specs):
