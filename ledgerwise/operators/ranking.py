@@ -25,6 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from ledgerwise.operators.lineage import pin
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
 
@@ -55,7 +56,7 @@ def row_numbers(
     # The range boundaries come from a sample, and every consumer of the
     # numbering must see the same partitions: pin them with a reliable
     # checkpoint (also cutting the lineage a retried task would replay).
-    tagged = tagged.checkpoint(eager=True)
+    tagged = pin(tagged)
     counts = tagged.groupBy("_rk_pid").agg(F.count(F.lit(1)).alias("_rk_n"))
     # One row per shuffle partition: a bounded table, so this window and the
     # broadcast below stay small whatever the data size.
@@ -111,7 +112,7 @@ def rank_columns(df: DataFrame, key: str, specs: Sequence[RankSpec]) -> DataFram
     the result is joined back to it, and neither should recompute the
     aggregation that produced it.
     """
-    df = df.checkpoint(eager=True)
+    df = pin(df)
     vtype = _common_type(df, specs)
     entries = []
     for i, s in enumerate(specs):

@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from ledgerwise.operators.lineage import pin
 
 
 def _local_sums(key: str, values: Sequence[str], outs: Sequence[str]):
@@ -76,7 +77,7 @@ def running_sums(
     )
     local = ranged.mapInPandas(_local_sums(key, values, outs), schema)
     # Every consumer below must see the same partitions: pin them.
-    local = local.checkpoint(eager=True)
+    local = pin(local)
     last = F.struct(*[F.col(c) for c in sort])
     summary = local.groupBy("_sc_pid").agg(
         F.min(key).alias("_sc_first"),

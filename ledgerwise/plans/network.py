@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwise.functions.ledger import completed, direction, ledger
+from ledgerwise.operators.lineage import pin
 
 MAX_ROUNDS = 200
 
@@ -44,8 +45,8 @@ def transfer_edges(bank) -> DataFrame:
 
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(vertex, component) where component is the smallest vertex id connected to it."""
-    edges = edges.checkpoint(eager=True)
-    labels = edges.select(F.col("src").alias("v")).distinct().withColumn("label", F.col("v")).checkpoint(eager=True)
+    edges = pin(edges)
+    labels = pin(edges.select(F.col("src").alias("v")).distinct().withColumn("label", F.col("v")))
     for _ in range(max_rounds):
         offers = (
             edges.join(labels, edges["src"] == labels["v"], "inner")
@@ -56,9 +57,11 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
             "v", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
         )
         jump = stepped.select(F.col("v").alias("_lv"), F.col("label").alias("_ll"))
-        jumped = stepped.join(jump, stepped["label"] == jump["_lv"], "left").select(
-            "v", F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label"))).alias("label")
-        ).checkpoint(eager=True)
+        jumped = pin(
+            stepped.join(jump, stepped["label"] == jump["_lv"], "left").select(
+                "v", F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label"))).alias("label")
+            )
+        )
         changed = (
             jumped.join(labels.withColumnRenamed("label", "_old"), "v")
             .filter(F.col("label") != F.col("_old"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerwise.functions.ledger import completed, ledger
+from ledgerwise.operators.lineage import pin
 
 DEFAULT_PROFILE_COLUMNS = ("status", "account_id", "amount", "direction", "type_id")
 
@@ -143,12 +144,8 @@ def heavy_hitter_accounts(bank, share: float = 0.01) -> DataFrame:
     Counts are exact (a partial aggregate per account); the per-account table
     is checkpointed so the total and the filter read it once.
     """
-    counts = (
-        ledger(bank)
-        .filter(F.col("account_id").isNotNull())
-        .groupBy("account_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .checkpoint(eager=True)
+    counts = pin(
+        ledger(bank).filter(F.col("account_id").isNotNull()).groupBy("account_id").agg(F.count(F.lit(1)).alias("n"))
     )
     total = counts.agg(F.sum("n").alias("t")).first()["t"] or 0
     return counts.filter(F.col("n") >= F.lit(share * total)).select(

@@ -36,6 +36,7 @@ from ledgerwise.operators.scan import running_sums
 from ledgerwise.sources import writers
 from ledgerwise.sources.loader import Bank
 from ledgerwise.sources.schema import SCHEMAS
+from ledgerwise.operators.lineage import pin
 
 AMOUNT = T.DecimalType(15, 2)
 BALANCE = T.DecimalType(20, 2)
@@ -184,7 +185,7 @@ def settle_transfers(bank: Bank, requests: DataFrame | None = None, max_rounds:
     r = requests_with_accounts(bank, requests)
     code, reason = _static_failure(snapshot_funds=False)
     judged = r.withColumn("_code", code).withColumn("_reason", reason)
-    state = (
+    state = pin(
         judged.filter(F.col("_reason").isNull())
         .select(
             "request_id",
@@ -194,12 +195,11 @@ def settle_transfers(bank: Bank, requests: DataFrame | None = None, max_rounds:
             _cents(F.col("source_balance")).alias("open_cents"),
             F.lit("U").alias("state"),
         )
-        .checkpoint(eager=True)
     )
     for _ in range(max_rounds):
         if state.filter(F.col("state") == "U").limit(1).count() == 0:
             break
-        state = _decide_round(state).checkpoint(eager=True)
+        state = pin(_decide_round(state))
     else:
         raise SettlementDidNotConverge(f"undecided requests remain after {max_rounds} rounds")
     accepted_legs = _legs(state.filter(F.col("state") == "A")).withColumn(
@@ -226,7 +226,7 @@ def settle_transfers(bank: Bank, requests: DataFrame | None = None, max_rounds:
     )
 
 
-def accepted_transfers(settled: DataFrame, bank: Bank) -> DataFrame:
+def accepted_transfers(settled: DataFrame, bank: Bank, requests: DataFrame | None = None) -> DataFrame:
     """Accepted requests numbered k = 1, 2, ... by request_id, with their ledger and audit ids.
 
     ``M`` and ``A`` are the greatest ledger and audit ids (0 when empty); the
@@ -236,7 +236,8 @@ def accepted_transfers(settled: DataFrame, bank: Bank) -> DataFrame:
     max_tx = bank.transactions.agg(F.max("id")).first()[0] or 0
     max_audit = bank.audit_logs.agg(F.max("id")).first()[0] or 0
     acc = settled.filter(F.col("accepted")).select("request_id", "source_id", "dest_id", "amount", "devise")
-    reqs = distinct_by(bank.transfer_requests, "request_id").select("request_id", "requested_at")
+    source = requests if requests is not None else bank.transfer_requests
+    reqs = distinct_by(source, "request_id").select("request_id", "requested_at")
     numbered = row_numbers(acc.join(reqs, "request_id", "inner"), [F.col("request_id").asc()], out="k")
     return numbered.select(
         "*",
@@ -480,8 +481,8 @@ class SettlementRun:
 
     def run(self) -> str:
         bank, spark = self.bank, self.bank.spark
-        settled = settle_transfers(bank, self.requests).checkpoint(eager=True)
-        numbered = accepted_transfers(settled, bank).checkpoint(eager=True)
+        settled = pin(settle_transfers(bank, self.requests))
+        numbered = pin(accepted_transfers(settled, bank, self.requests))
         version = writers.new_version(self.output)
         balances = apply_balance_changes(bank, settled)
         writers.write_table(settled, version, "settlement")
