@@ -5,6 +5,6 @@ s AS (
   FROM l WHERE lower(trim(status)) = 'completed' GROUP BY account_id
 )
 SELECT l.id, l.account_id, l.amount,
-       CAST(round(CAST(s.cents AS DECIMAL(38, 10)) / s.n / 100, 6) AS DECIMAL(19, 6)) AS avg_amount
+       CAST(((2 * s.cents * 10000 + s.n) // (2 * s.n)) * 0.000001 AS DECIMAL(19, 6)) AS avg_amount
 FROM l JOIN s USING (account_id)
 WHERE CAST(l.amount * 100 AS HUGEINT) * s.n > 3 * s.cents

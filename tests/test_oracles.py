@@ -10,7 +10,7 @@ from ledgerwise.plans.oracles import load_oracles
 ORACLES = load_oracles()
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLES))
 def test_job_matches_reference_sql(spark, name, scale):
     path = data_dir(scale)
