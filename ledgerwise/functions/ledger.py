@@ -22,9 +22,18 @@ def distinct_by(df: DataFrame, *keys: str) -> DataFrame:
     return df.dropDuplicates(list(keys))
 
 
-def ledger(bank) -> DataFrame:
-    """The ledger with exact repeats counted once."""
-    return distinct_by(bank.transactions, "id")
+def ledger(bank, *columns: str) -> DataFrame:
+    """The ledger with exact repeats counted once, restricted to ``id`` and ``columns``.
+
+    Equal ids carry equal rows, so a plain ``distinct`` over the id and the
+    columns a job needs is a deduplication by id. It runs as a hash aggregate
+    over the needed columns only, and because every column is a grouping key
+    the job's filters are pushed below it, down to the Parquet scan.
+    """
+    df = bank.transactions
+    if columns:
+        df = df.select("id", *[c for c in dict.fromkeys(columns) if c != "id"])
+    return df.distinct()
 
 
 def completed() -> Column:
@@ -42,7 +51,7 @@ def valid_amount() -> Column:
 def owned_accounts(bank) -> DataFrame:
     """Accounts whose customer exists, with the owner's stored name."""
     customers = bank.customers.select(F.col("id").alias("customer_id"), F.col("name").alias("client"))
-    return bank.accounts.join(distinct_by(customers, "customer_id"), "customer_id", "inner")
+    return bank.accounts.join(customers, "customer_id", "inner")
 
 
 def account_types(accounts: DataFrame) -> DataFrame:

@@ -26,7 +26,9 @@ def _sum_if(cond: Column, col: str = "amount") -> Column:
 
 def ledger_balance_reconciliation(bank) -> DataFrame:
     """Stored balance of every account against the net of its completed ledger rows."""
-    rows = ledger(bank).filter(completed() & (direction("C") | direction("D")) & (F.col("amount") > 0))
+    rows = ledger(bank, "status", "direction", "amount", "account_id").filter(
+        completed() & (direction("C") | direction("D")) & (F.col("amount") > 0)
+    )
     net = rows.groupBy("account_id").agg(
         (_sum_if(direction("C")) - _sum_if(direction("D"))).alias("net_completed")
     )
@@ -44,7 +46,7 @@ def ledger_balance_reconciliation(bank) -> DataFrame:
 
 def transfer_leg_matching(bank) -> DataFrame:
     """Per transfer debit: its credit legs, and whether any leg disagrees with it."""
-    rows = ledger(bank)
+    rows = ledger(bank, "type_id", "direction", "account_id", "amount", "devise", "status", "parent_transfer_id")
     debits = rows.filter((F.col("type_id") == 1) & direction("D")).select(
         F.col("id").alias("debit_id"), "account_id", "amount", "devise", F.col("status").alias("debit_status")
     )
@@ -74,7 +76,9 @@ def transfer_leg_matching(bank) -> DataFrame:
 
 def account_daily_activity(bank) -> DataFrame:
     """Per account and calendar day: rows, burst-counting rows, completed debits and credits."""
-    rows = ledger(bank).filter(F.col("account_id").isNotNull() & F.col("date").isNotNull())
+    rows = ledger(bank, "account_id", "date", "status", "direction", "amount").filter(
+        F.col("account_id").isNotNull() & F.col("date").isNotNull()
+    )
     return daily_totals(rows)
 
 
@@ -94,7 +98,7 @@ def customer_summary(bank) -> DataFrame:
     accounts = bank.accounts.select(F.col("id").alias("account_id"), "customer_id", "amount")
     cards = bank.cards.groupBy("account_id").agg(F.count(F.lit(1)).alias("nb_cards"))
     activity = (
-        ledger(bank)
+        ledger(bank, "status", "amount", "account_id", "date")
         .filter(completed() & (F.col("amount") > 0))
         .groupBy("account_id")
         .agg(F.count(F.lit(1)).alias("nb_tx"), F.max("date").alias("last_date"))
@@ -199,7 +203,9 @@ def expiring_cards(bank, as_of: _dt.date | str | Column | None = None, days: int
 
 def card_limit_breaches(bank) -> DataFrame:
     """Completed card payments or ATM withdrawals larger than the card's own limit."""
-    rows = ledger(bank).filter(completed() & direction("D") & (F.col("amount") > 0) & F.col("card_id").isNotNull())
+    rows = ledger(bank, "status", "direction", "amount", "card_id", "type_id").filter(
+        completed() & direction("D") & (F.col("amount") > 0) & F.col("card_id").isNotNull()
+    )
     cards = bank.cards.select(F.col("id").alias("card_id"), "payment_limit", "withdrawal_limit")
     joined = rows.join(cards, "card_id", "inner")
     kind = (
@@ -229,7 +235,7 @@ def customer_audit_trail(bank) -> DataFrame:
 
 def monthly_net_flows(bank) -> DataFrame:
     """Completed credits, debits and net flow per calendar month and account type."""
-    rows = ledger(bank).filter(
+    rows = ledger(bank, "status", "direction", "amount", "date", "account_id").filter(
         completed() & (direction("C") | direction("D")) & (F.col("amount") > 0) & F.col("date").isNotNull()
     )
     per_account = rows.groupBy("account_id", F.year("date").alias("annee"), F.month("date").alias("mois")).agg(

@@ -38,7 +38,9 @@ def _monthly_history(bank, lookback: int = 3) -> DataFrame:
     months without completed rows have no row and are skipped. Means are exact
     and rounded half-up to two places; null for an account's first month.
     """
-    rows = ledger(bank).filter(completed() & (F.col("amount") > 0) & F.col("date").isNotNull())
+    rows = ledger(bank, "status", "amount", "date", "account_id", "type_id").filter(
+        completed() & (F.col("amount") > 0) & F.col("date").isNotNull()
+    )
     monthly = rows.groupBy("account_id", F.year("date").alias("annee"), F.month("date").alias("mois")).agg(
         F.count(F.lit(1)).alias("nb_tx"),
         F.sum("amount").alias("volume_mensuel"),

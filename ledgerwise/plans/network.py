@@ -25,7 +25,7 @@ class ComponentsDidNotConverge(RuntimeError):
 
 def transfer_edges(bank) -> DataFrame:
     """Undirected account pairs joined by a completed transfer debit and a completed credit leg."""
-    rows = ledger(bank)
+    rows = ledger(bank, "type_id", "direction", "status", "account_id", "parent_transfer_id")
     debits = rows.filter((F.col("type_id") == 1) & direction("D") & completed()).select(
         F.col("id").alias("debit_id"), F.col("account_id").alias("a")
     )

@@ -27,18 +27,18 @@ def _share_of_total(grouped: DataFrame) -> DataFrame:
 
 def status_distribution(bank) -> DataFrame:
     """Distinct ledger rows and their percentage per status as stored."""
-    g = ledger(bank).groupBy("status").agg(F.count(F.lit(1)).alias("nb"))
+    g = ledger(bank, "status").groupBy("status").agg(F.count(F.lit(1)).alias("nb"))
     return _share_of_total(g).select("status", F.col("nb").cast("bigint"), "pct")
 
 
 def type_distribution(bank) -> DataFrame:
     """Distinct ledger rows per type id as stored."""
-    return ledger(bank).groupBy("type_id").agg(F.count(F.lit(1)).cast("bigint").alias("nb"))
+    return ledger(bank, "type_id").groupBy("type_id").agg(F.count(F.lit(1)).cast("bigint").alias("nb"))
 
 
 def direction_distribution(bank) -> DataFrame:
     """Distinct ledger rows per direction as stored."""
-    return ledger(bank).groupBy("direction").agg(F.count(F.lit(1)).cast("bigint").alias("nb"))
+    return ledger(bank, "direction").groupBy("direction").agg(F.count(F.lit(1)).cast("bigint").alias("nb"))
 
 
 def account_status_distribution(bank) -> DataFrame:
@@ -101,7 +101,9 @@ QUANTILES = (0.5, 0.9, 0.99)
 
 def approx_amount_quantiles(bank, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of completed amounts per type (rank error 1/accuracy)."""
-    rows = ledger(bank).filter(completed() & (F.col("amount") > 0) & F.col("type_id").isNotNull())
+    rows = ledger(bank, "status", "amount", "type_id").filter(
+        completed() & (F.col("amount") > 0) & F.col("type_id").isNotNull()
+    )
     per_type = rows.groupBy("type_id").agg(
         F.percentile_approx(F.col("amount").cast("double"), list(QUANTILES), accuracy).alias("_v")
     )
@@ -145,7 +147,7 @@ def heavy_hitter_accounts(bank, share: float = 0.01) -> DataFrame:
     is checkpointed so the total and the filter read it once.
     """
     counts = pin(
-        ledger(bank).filter(F.col("account_id").isNotNull()).groupBy("account_id").agg(F.count(F.lit(1)).alias("n"))
+        ledger(bank, "account_id").filter(F.col("account_id").isNotNull()).groupBy("account_id").agg(F.count(F.lit(1)).alias("n"))
     )
     total = counts.agg(F.sum("n").alias("t")).first()["t"] or 0
     return counts.filter(F.col("n") >= F.lit(share * total)).select(

@@ -30,8 +30,8 @@ from ledgerwise.operators.ranking import RankSpec, ntile, rank_columns
 D25 = T.DecimalType(25, 2)
 
 
-def _completed_ledger(bank) -> DataFrame:
-    return ledger(bank).filter(completed() & valid_amount())
+def _completed_ledger(bank, *columns: str) -> DataFrame:
+    return ledger(bank, "status", "amount", *columns).filter(completed() & valid_amount())
 
 
 def top_customers(bank, n: int = 10) -> DataFrame:
@@ -41,7 +41,7 @@ def top_customers(bank, n: int = 10) -> DataFrame:
     4; debits are any debit. Each rank is 1 + the number of customers with a
     strictly greater value, so ties can return more than ``n`` rows.
     """
-    rows = _completed_ledger(bank).filter(F.col("date").isNotNull())
+    rows = _completed_ledger(bank, "account_id", "direction", "type_id", "date").filter(F.col("date").isNotNull())
     per_account = rows.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("nb"),
         F.sum("amount").alias("volume"),
@@ -95,7 +95,7 @@ def deposit_groups(bank) -> DataFrame:
     is a plain row count and no ``count(distinct)`` shuffle is needed.
     """
     deposits = (
-        _completed_ledger(bank)
+        _completed_ledger(bank, "account_id", "type_id", "direction", "date")
         .filter((F.col("type_id") == 4) & direction("C") & F.col("date").isNotNull())
         .select("account_id", F.year("date").alias("annee"), F.month("date").alias("mois"), "amount")
     )
@@ -186,7 +186,7 @@ def deposit_rollup(bank) -> DataFrame:
 
 def account_activity(bank, accounts: DataFrame) -> DataFrame:
     """Per account: count, sum and half-up mean of its completed ledger rows (0 if none)."""
-    per_account = _completed_ledger(bank).groupBy("account_id").agg(
+    per_account = _completed_ledger(bank, "account_id").groupBy("account_id").agg(
         F.count(F.lit(1)).alias("nb_transactions"), F.sum("amount").alias("volume_tx")
     )
     joined = accounts.join(per_account, accounts["id"] == per_account["account_id"], "left").drop(
@@ -271,7 +271,7 @@ def account_type_status_cube(bank) -> DataFrame:
     never multiplied by the join. The grand total comes from a global
     aggregate, which yields a row even when there are no accounts.
     """
-    per_account = _completed_ledger(bank).groupBy("account_id").agg(F.count(F.lit(1)).alias("nb"))
+    per_account = _completed_ledger(bank, "account_id").groupBy("account_id").agg(F.count(F.lit(1)).alias("nb"))
     accounts = account_types(bank.accounts)
     acct = accounts.join(per_account, accounts["id"] == per_account["account_id"], "left").select(
         F.col("type_nfc").alias("t"),
@@ -345,8 +345,14 @@ def account_balances(bank, ids: Iterable[int] | None = None) -> DataFrame:
 
 
 def latest_transactions(bank, n: int = 2) -> DataFrame:
-    """The n newest ledger rows by id (a distributed top-k, no full sort)."""
-    return ledger(bank).orderBy(F.col("id").desc()).limit(n)
+    """The n newest ledger rows by id.
+
+    The n greatest distinct ids are found first (a distributed top-k over one
+    column); only the rows holding them are then deduplicated.
+    """
+    top = bank.transactions.select("id").distinct().orderBy(F.col("id").desc()).limit(n)
+    rows = bank.transactions.join(F.broadcast(top), "id", "left_semi").distinct()
+    return rows.orderBy(F.col("id").desc())
 
 
 def latest_audit_entries(bank, n: int = 1) -> DataFrame:
