@@ -31,8 +31,8 @@ from pyspark.sql import types as T
 
 from ledgerwise.functions.ledger import distinct_by
 from ledgerwise.functions.text import is_code, money_text, norm
-from ledgerwise.operators.ranking import row_numbers
-from ledgerwise.operators.scan import running_sums
+from ledgerwise.operators.ranking import LOCAL_RANK_ROWS, row_numbers
+from ledgerwise.operators.scan import LOCAL_KEY_ROWS, largest_group, running_sums
 from ledgerwise.sources import writers
 from ledgerwise.sources.loader import Bank
 from ledgerwise.sources.schema import SCHEMAS
@@ -146,7 +146,7 @@ def _legs(state: DataFrame) -> DataFrame:
     )
 
 
-def _decide_round(state: DataFrame) -> DataFrame:
+def _decide_round(state: DataFrame, largest_account_legs: int | None = None) -> DataFrame:
     """One settlement round: decide every undecided request the bounds allow."""
     open_accounts = state.filter(F.col("state") == "U").select(F.col("source_id").alias("account_id")).distinct()
     legs = _legs(state).join(open_accounts, "account_id", "left_semi")
@@ -161,7 +161,12 @@ def _decide_round(state: DataFrame) -> DataFrame:
         F.when((F.col("state") == "U") & ~F.col("is_debit"), F.col("cents")).otherwise(F.lit(0)).cast("bigint").alias("v_ucred"),
     )
     sums = running_sums(
-        legs, "account_id", ["request_id"], ["v_net", "v_udeb", "v_ucred"], ["net_before", "udeb_before", "ucred_before"]
+        legs,
+        "account_id",
+        ["request_id"],
+        ["v_net", "v_udeb", "v_ucred"],
+        ["net_before", "udeb_before", "ucred_before"],
+        largest_key_rows=largest_account_legs,
     )
     low = F.col("open_cents") + F.col("net_before") - F.col("udeb_before")
     high = F.col("open_cents") + F.col("net_before") + F.col("ucred_before")
@@ -176,11 +181,17 @@ def _decide_round(state: DataFrame) -> DataFrame:
     )
 
 
-def settle_transfers(bank: Bank, requests: DataFrame | None = None, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def settle_transfers(
+    bank: Bank,
+    requests: DataFrame | None = None,
+    max_rounds: int = MAX_ROUNDS,
+    local_key_rows: int = LOCAL_KEY_ROWS,
+) -> DataFrame:
     """Decide a batch as if executed one by one in request_id order.
 
     Returns one row per distinct request with its outcome and, for accepted
-    requests, the source balance right after it.
+    requests, the source balance right after it. Accounts with more than
+    ``local_key_rows`` legs switch the running sums to the split scan.
     """
     r = requests_with_accounts(bank, requests)
     code, reason = _static_failure(snapshot_funds=False)
@@ -196,17 +207,24 @@ def settle_transfers(bank: Bank, requests: DataFrame | None = None, max_rounds:
             F.lit("U").alias("state"),
         )
     )
+    # Legs per account only shrink from round to round: measure the busiest
+    # account once to choose between per-account windows and the split scan.
+    busiest = largest_group(_legs(state), "account_id")
+    if busiest > local_key_rows:
+        busiest = None
     for _ in range(max_rounds):
         if state.filter(F.col("state") == "U").limit(1).count() == 0:
             break
-        state = pin(_decide_round(state))
+        state = pin(_decide_round(state, busiest))
     else:
         raise SettlementDidNotConverge(f"undecided requests remain after {max_rounds} rounds")
     accepted_legs = _legs(state.filter(F.col("state") == "A")).withColumn(
         "v", F.when(F.col("is_debit"), -F.col("cents")).otherwise(F.col("cents"))
     )
     after = (
-        running_sums(accepted_legs, "account_id", ["request_id"], ["v"], ["net_incl"], inclusive=True)
+        running_sums(
+            accepted_legs, "account_id", ["request_id"], ["v"], ["net_incl"], inclusive=True, largest_key_rows=busiest
+        )
         .filter(F.col("is_debit"))
         .select("request_id", (F.col("open_cents") + F.col("net_incl")).alias("after_cents"))
     )
@@ -238,7 +256,9 @@ def accepted_transfers(settled: DataFrame, bank: Bank, requests: DataFrame | Non
     acc = settled.filter(F.col("accepted")).select("request_id", "source_id", "dest_id", "amount", "devise")
     source = requests if requests is not None else bank.transfer_requests
     reqs = distinct_by(source, "request_id").select("request_id", "requested_at")
-    numbered = row_numbers(acc.join(reqs, "request_id", "inner"), [F.col("request_id").asc()], out="k")
+    numbered = row_numbers(
+        acc.join(reqs, "request_id", "inner"), [F.col("request_id").asc()], out="k", local_rows=LOCAL_RANK_ROWS
+    )
     return numbered.select(
         "*",
         (F.lit(max_tx) + 2 * F.col("k") - 1).cast("bigint").alias("debit_id"),
@@ -462,7 +482,7 @@ def assign_ids(bank: Bank, requests: DataFrame | None = None) -> DataFrame:
     """Auto-increment ledger ids for new rows, one per request in ascending request_id."""
     max_tx = bank.transactions.agg(F.max("id")).first()[0] or 0
     reqs = distinct_by(requests if requests is not None else bank.transfer_requests, "request_id").select("request_id")
-    numbered = row_numbers(reqs, [F.col("request_id").asc()], out="k")
+    numbered = row_numbers(reqs, [F.col("request_id").asc()], out="k", local_rows=LOCAL_RANK_ROWS)
     return numbered.select("request_id", (F.lit(max_tx) + F.col("k")).cast("bigint").alias("id"))
 
 

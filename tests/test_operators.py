@@ -13,11 +13,10 @@ def test_ranks_match_window_functions(spark):
     df = spark.range(0, 5000).select(
         F.col("id"), (F.col("id") % 37).alias("a"), F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 11).alias("b")
     )
-    got = rank_columns(
-        df,
-        "id",
-        [RankSpec("a", rank="ra", dense="da", row_number="na", total="n"), RankSpec("b", rank="rb", row_number="nb")],
-    ).select("id", "ra", "da", "na", "rb", "nb", "n", ntile("na", "n", 4).alias("qa"))
+    specs = [RankSpec("a", rank="ra", dense="da", row_number="na", total="n"), RankSpec("b", rank="rb", row_number="nb")]
+    cols = ["id", "ra", "da", "na", "rb", "nb", "n"]
+    distributed = rank_columns(df, "id", specs, local_rows=0).select(*cols, ntile("na", "n", 4).alias("qa"))
+    local = rank_columns(df, "id", specs).select(*cols, ntile("na", "n", 4).alias("qa"))
     wa = Window.orderBy(F.col("a").desc())
     wb = Window.orderBy(F.col("b").desc())
     want = df.select(
@@ -30,16 +29,19 @@ def test_ranks_match_window_functions(spark):
         F.lit(5000).alias("n"),
         F.ntile(4).over(Window.orderBy(F.col("a").desc(), "id")).alias("qa"),
     )
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    expected = sorted(map(tuple, want.collect()))
+    assert sorted(map(tuple, distributed.collect())) == expected
+    assert sorted(map(tuple, local.collect())) == expected
 
 
 @settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.integers(1, 400), st.integers(1, 9))
 def test_ntile_sizes(spark, n, buckets):
     df = spark.range(0, n)
-    got = row_numbers(df, [F.col("id")], out="rn", total="n").select(ntile("rn", "n", buckets).alias("q"), "id")
-    want = df.select(F.ntile(buckets).over(Window.orderBy("id")).alias("q"), "id")
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    want = sorted(map(tuple, df.select(F.ntile(buckets).over(Window.orderBy("id")).alias("q"), "id").collect()))
+    for local in (0, 10_000):
+        got = row_numbers(df, [F.col("id")], out="rn", total="n", local_rows=local)
+        assert sorted(map(tuple, got.select(ntile("rn", "n", buckets).alias("q"), "id").collect())) == want
 
 
 def test_running_sums_with_one_hot_key(spark):
@@ -49,7 +51,9 @@ def test_running_sums_with_one_hot_key(spark):
         F.col("id").alias("o"),
         (F.col("id") % 17 - 5).cast("long").alias("v"),
     )
-    got = running_sums(df, "k", ["o"], ["v"], ["s"]).select("k", "o", "s")
+    split = running_sums(df, "k", ["o"], ["v"], ["s"]).select("k", "o", "s")
+    windowed = running_sums(df, "k", ["o"], ["v"], ["s"], largest_key_rows=14000).select("k", "o", "s")
     w = Window.partitionBy("k").orderBy("o").rowsBetween(Window.unboundedPreceding, -1)
-    want = df.select("k", "o", F.coalesce(F.sum("v").over(w), F.lit(0)).alias("s"))
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    want = sorted(map(tuple, df.select("k", "o", F.coalesce(F.sum("v").over(w), F.lit(0)).alias("s")).collect()))
+    assert sorted(map(tuple, split.collect())) == want
+    assert sorted(map(tuple, windowed.collect())) == want

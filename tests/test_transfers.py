@@ -123,6 +123,8 @@ def test_settlement_equals_serial_replay(spark, reqs, opening):
     got = {r["request_id"]: (r["reason"] or "accepted") for r in settled.collect()}
     want, final = serial_replay({i + 1: Decimal(opening[i]) for i in range(4)}, numbered)
     assert got == want
+    split = TR.settle_transfers(bank, local_key_rows=0)
+    assert {r["request_id"]: (r["reason"] or "accepted") for r in split.collect()} == want
     after = {r["id"]: r["amount_after"] for r in TR.apply_balance_changes(bank, settled).collect()}
     assert after == final
     assert sum(after.values()) == sum(Decimal(x) for x in opening)
