@@ -117,9 +117,10 @@ def dormant_reactivations(bank, threshold: int = 5) -> DataFrame:
 def behaviour_anomalies(bank) -> DataFrame:
     """Account-months raising volume, ATM, dormancy or frequency signals.
 
-    The dormancy signal keeps the original report's test (previous active
-    month's count equal to 0), which cannot fire because idle months have no
-    row; ``dormant_reactivations`` implements the intended calendar-gap test.
+    The dormancy signal tests the previous active month's count against 0,
+    which cannot fire because idle months have no row; it is kept for
+    compatibility of the signal text, and ``dormant_reactivations``
+    implements the calendar-gap test.
     """
     h = _with_history(_monthly_history(bank))
     signals = F.concat_ws(

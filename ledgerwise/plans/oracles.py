@@ -1,4 +1,4 @@
-"""Reference SQL kept beside the jobs, used by the tests as independent oracles.
+"""Oracle SQL kept beside the jobs, used by the tests as independent checks.
 
 Each ``<job>.sql`` file in this folder is DuckDB SQL over the raw bank tables
 (registered as views under their table names) that states what the job of

@@ -158,7 +158,7 @@ def deposit_rollup(bank) -> DataFrame:
 
     The rollup runs over the detail groups, not the raw rows: the mean is the
     plain mean of the groups' unrounded means and the active-account count is
-    the sum of the groups' distinct counts, as in the original report.
+    the sum of the groups' distinct counts.
     """
     g = deposit_groups(bank)
     rolled = g.rollup("annee", "mois", "type_compte").agg(

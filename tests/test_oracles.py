@@ -1,4 +1,4 @@
-"""Each job with reference SQL beside it returns exactly what the SQL returns."""
+"""Each job with oracle SQL beside it returns exactly what the SQL returns."""
 
 import pytest
 
@@ -12,7 +12,7 @@ ORACLES = load_oracles()
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_job_matches_reference_sql(spark, name, scale):
+def test_job_matches_oracle_sql(spark, name, scale):
     path = data_dir(scale)
     got = rows_of_spark(getattr(jobs, name)(spark, path))
     want = rows_of_duck(duck(path), ORACLES[name])

@@ -1,4 +1,4 @@
-"""Transfer validation and settlement: the reference scenario and serial replay."""
+"""Transfer validation and settlement: a documented scenario and serial replay."""
 
 from decimal import Decimal
 
@@ -25,7 +25,7 @@ def outcomes(df):
     return {r["request_id"]: (r["accepted"], r["code"], r["reason"]) for r in df.collect()}
 
 
-def test_reference_scenario(spark):
+def test_transfer_scenario(spark):
     bank = scenario_bank(
         spark,
         [
