@@ -363,3 +363,11 @@ def learned_transaction_outliers(spark: SparkSession, path: str) -> DataFrame:
     from ledgerwise.plans import segments
 
     return segments.learned_transaction_outliers(load_bank(spark, path))
+
+
+def card_spend_by_network(spark: SparkSession, path: str) -> DataFrame:
+    return activity.card_spend_by_network(load_bank(spark, path))
+
+
+def fee_income_by_account_type(spark: SparkSession, path: str) -> DataFrame:
+    return activity.fee_income_by_account_type(load_bank(spark, path))

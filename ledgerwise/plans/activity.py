@@ -253,3 +253,55 @@ def monthly_net_flows(bank) -> DataFrame:
         "total_debits",
         (F.col("total_credits") - F.col("total_debits")).cast(T.DecimalType(26, 2)).alias("net_flow"),
     )
+
+
+def card_spend_by_network(bank) -> DataFrame:
+    """Completed card payments per calendar month and card network.
+
+    Payments are reduced to (card, month) first, so the distinct card count is
+    a row count and the join with the cards table happens at card grain.
+    """
+    rows = ledger(bank, "status", "direction", "amount", "date", "card_id", "type_id").filter(
+        completed() & direction("D") & (F.col("type_id") == 2) & (F.col("amount") > 0)
+        & F.col("date").isNotNull() & F.col("card_id").isNotNull()
+    )
+    per_card = rows.groupBy("card_id", F.year("date").alias("annee"), F.month("date").alias("mois")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s")
+    )
+    cards = bank.cards.select(F.col("id").alias("card_id"), "card_network_id")
+    g = per_card.join(cards, "card_id", "inner").groupBy("annee", "mois", "card_network_id").agg(
+        F.sum("n").alias("nb_payments"),
+        F.sum("s").cast(D25).alias("total_amount"),
+        F.count(F.lit(1)).alias("nb_cards"),
+    )
+    return g.select(
+        F.col("annee").cast("int"),
+        F.col("mois").cast("int"),
+        "card_network_id",
+        F.col("nb_payments").cast("bigint"),
+        "total_amount",
+        F.col("nb_cards").cast("bigint"),
+        F.round(exact_mean("total_amount", "nb_payments"), 2).cast(T.DecimalType(19, 2)).alias("avg_payment"),
+    )
+
+
+def fee_income_by_account_type(bank) -> DataFrame:
+    """Completed bank fees (type 7 debits) per calendar month and account type."""
+    rows = ledger(bank, "status", "direction", "amount", "date", "account_id", "type_id").filter(
+        completed() & direction("D") & (F.col("type_id") == 7) & (F.col("amount") > 0) & F.col("date").isNotNull()
+    )
+    per_account = rows.groupBy("account_id", F.year("date").alias("annee"), F.month("date").alias("mois")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s")
+    )
+    types = account_types(bank.accounts).select(F.col("id").alias("account_id"), F.col("type_nfc").alias("type_compte"))
+    g = per_account.join(types, "account_id", "inner").groupBy("annee", "mois", "type_compte").agg(
+        F.sum("n").alias("nb_fees"), F.sum("s").cast(D25).alias("total_fees"), F.count(F.lit(1)).alias("nb_accounts")
+    )
+    return g.select(
+        F.col("annee").cast("int"),
+        F.col("mois").cast("int"),
+        "type_compte",
+        F.col("nb_fees").cast("bigint"),
+        "total_fees",
+        F.col("nb_accounts").cast("bigint"),
+    )

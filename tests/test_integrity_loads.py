@@ -134,3 +134,15 @@ def test_delete_policies(spark):
     assert done == {("customers", "2", "deleted"), ("registered_as", "2,9", "cascaded"), ("logs", "2,4", "cascaded")}
     cleared = {(r["table_name"], r["key"], r["column"]) for r in deletes.delete_set_null(b, "transactions", [1]).collect()}
     assert cleared == {("transactions", 2, "parent_transfer_id"), ("audit_logs", 4, "transaction_id")}
+
+
+def test_integrity_report_adds_up_the_checks(spark):
+    b = load_bank(spark, data_dir("odd"))
+    report = {
+        (r["table_name"], r["rule"]): r["nb_violations"]
+        for r in integrity.integrity_report(b, tempfile.mkdtemp(prefix="ledgerwise-ir-")).collect()
+    }
+    want = {}
+    for r in integrity.all_violations(b).collect():
+        want[(r["table_name"], r["rule"])] = want.get((r["table_name"], r["rule"]), 0) + 1
+    assert report == want and report
