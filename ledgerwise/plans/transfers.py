@@ -231,7 +231,8 @@ def settle_transfers(
     decided = state.select("request_id", "state").join(after, "request_id", "left")
     out = judged.join(decided, "request_id", "left")
     accepted = F.col("state") == "A"
-    return out.select(
+    # One row per request, read by every later step: pin it once.
+    return pin(out.select(
         "request_id",
         "source_id",
         "dest_id",
@@ -241,7 +242,7 @@ def settle_transfers(
         F.when(F.col("state") == "R", F.lit("45005")).otherwise(F.col("_code")).alias("code"),
         F.when(F.col("state") == "R", F.lit("insufficient_funds")).otherwise(F.col("_reason")).alias("reason"),
         F.when(accepted, _from_cents(F.col("after_cents"))).alias("solde_source_apres"),
-    )
+    ))
 
 
 def accepted_transfers(settled: DataFrame, bank: Bank, requests: DataFrame | None = None) -> DataFrame:
