@@ -13,7 +13,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwise.functions.ledger import distinct_by
 from ledgerwise.functions.text import id_text
 from ledgerwise.sources import writers
 from ledgerwise.sources.schema import (

@@ -23,14 +23,13 @@ and every round is checkpointed to cut the lineage.
 
 from __future__ import annotations
 
-import datetime as _dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerwise.functions.ledger import distinct_by
-from ledgerwise.functions.text import is_code, money_text, norm
+from ledgerwise.functions.text import money_text, norm
 from ledgerwise.operators.ranking import LOCAL_RANK_ROWS, row_numbers
 from ledgerwise.operators.scan import LOCAL_KEY_ROWS, largest_group, running_sums
 from ledgerwise.sources import writers

@@ -50,9 +50,14 @@ def test_filters_and_columns_reach_the_scan(bank):
     assert scans and all("card_id" not in line for line in scans)
 
 
-def test_global_ranks_do_not_run_in_one_task(bank):
-    plan = plan_of(reports.top_customers(bank))
-    # ranks come from checkpointed, range-numbered rows; no window sorts the customers in one task
-    for line in plan.splitlines():
-        if line.strip().startswith("+- Window") or line.strip().startswith("Window"):
-            assert "_rk_pid" in line or "_sc_pid" in line
+def test_distributed_ranks_only_window_over_partition_offsets(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerwise.operators.ranking import RankSpec, rank_columns
+
+    df = spark.range(0, 3000).select("id", (F.col("id") % 7).alias("v"))
+    ranked = rank_columns(df, "id", [RankSpec("v", rank="r", dense="d", row_number="n")], local_rows=0)
+    plan = plan_of(ranked)
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert all("_rk_pid" in line for line in windows)
+    assert "CartesianProduct" not in plan
