@@ -27,13 +27,16 @@ def ledger(bank, *columns: str) -> DataFrame:
 
     Equal ids carry equal rows, so a plain ``distinct`` over the id and the
     columns a job needs is a deduplication by id. It runs as a hash aggregate
-    over the needed columns only, and because every column is a grouping key
-    the job's filters are pushed below it, down to the Parquet scan.
+    over the needed columns only after one shuffle by id, and because every
+    column is a grouping key the job's filters are pushed below it, down to
+    the Parquet scan.
     """
     df = bank.transactions
     if columns:
         df = df.select("id", *[c for c in dict.fromkeys(columns) if c != "id"])
-    return df.distinct()
+    # Partitioning by id satisfies the distinct and leaves the rows placed for
+    # later joins on id (credit legs, references) without another shuffle.
+    return df.repartition("id").distinct()
 
 
 def completed() -> Column:
