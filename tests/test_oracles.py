@@ -14,7 +14,8 @@ ORACLES = load_oracles()
 @pytest.mark.parametrize("name", sorted(ORACLES))
 def test_job_matches_oracle_sql(spark, name, scale):
     path = data_dir(scale)
-    got = rows_of_spark(getattr(jobs, name)(spark, path))
+    job = getattr(jobs, "load_bank_report" if name == "load_bank" else name)
+    got = rows_of_spark(job(spark, path))
     want = rows_of_duck(duck(path), ORACLES[name])
     assert len(got) == len(want)
     assert got == want
