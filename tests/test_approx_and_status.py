@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from datapaths import data_dir
 from ledgerwise import load_bank
 from ledgerwise.plans import profiles, transfers as TR
 

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from bankdata import TYPES, T0, account, customer, make_bank, tx
-from conftest import data_dir
+from datapaths import data_dir
 from ledgerwise import load_bank
 from ledgerwise.plans import deletes, integrity, loads
 from ledgerwise.sources.loader import SchemaMismatch, read_table

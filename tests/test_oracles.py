@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_dir
+from datapaths import data_dir
 from compare import duck, rows_of_duck, rows_of_spark
 from ledgerwise import jobs
 from ledgerwise.plans.oracles import load_oracles

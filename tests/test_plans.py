@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_dir
+from datapaths import data_dir
 from ledgerwise import load_bank
 from ledgerwise.plans import activity, anomalies, history, integrity, profiles, reports
 
