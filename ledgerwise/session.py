@@ -42,23 +42,24 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, memory: str = "8g
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a fresh local one only when none is configured."""
-    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not current:
-        if not spark.sparkContext.master.startswith("local"):
+    """The context's checkpoint folder, set once if it has none.
+
+    A folder that the caller has already set is kept. Otherwise it is the one
+    the cluster names in ``spark.checkpoint.dir``; only local sessions without
+    that setting get a scratch folder on this machine.
+    """
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        shared = spark.conf.get("spark.checkpoint.dir", None)
+        if not shared and not context.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set: configure a shared folder for the cluster"
             )
-        # Local runs only (tests, a laptop): a scratch folder on this machine.
-        current = tempfile.mkdtemp(prefix="ledgerwise-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    spark.sparkContext.setCheckpointDir(current)
-    return spark.sparkContext.getCheckpointDir() or current
+        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="ledgerwise-ckpt-"))
+    return context.getCheckpointDir()
 
 
 def work_folder(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of a job, under the shared checkpoint folder."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
+    base = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
     return os.path.join(base, "ledgerwise", job, uuid.uuid4().hex)
