@@ -1,12 +1,4 @@
-"""Connected networks of accounts linked by completed transfers.
-
-Components are found by min-label propagation: every account starts with
-its own id as label, takes the smallest label among itself and its
-neighbours, then jumps to its label's label. Each round is two joins and a
-partial aggregate (so the clearing account's many edges are combined
-map-side), and is checkpointed; the number of rounds grows with the
-logarithm of the network diameter thanks to the jumps.
-"""
+"""Connected networks of accounts linked by completed transfers."""
 
 from __future__ import annotations
 
@@ -14,14 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwise.functions.ledger import completed, direction, ledger
+from ledgerwise.operators.components import connected_components
 from ledgerwise.operators.lineage import pin
 
-MAX_ROUNDS = 200
-
-
-class ComponentsDidNotConverge(RuntimeError):
-    pass
-
 
 def transfer_edges(bank) -> DataFrame:
     """Undirected account pairs joined by a completed transfer debit and a completed credit leg."""
@@ -37,49 +24,15 @@ def transfer_edges(bank) -> DataFrame:
         .filter(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
         .select("a", "b")
     )
-    both = pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        pairs.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    )
-    return both.distinct()
-
-
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(vertex, component) where component is the smallest vertex id connected to it."""
-    edges = pin(edges)
-    labels = pin(edges.select(F.col("src").alias("v")).distinct().withColumn("label", F.col("v")))
-    for _ in range(max_rounds):
-        offers = (
-            edges.join(labels, edges["src"] == labels["v"], "inner")
-            .groupBy("dst")
-            .agg(F.min("label").alias("offer"))
-        )
-        stepped = labels.join(offers, labels["v"] == offers["dst"], "left").select(
-            "v", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
-        )
-        jump = stepped.select(F.col("v").alias("_lv"), F.col("label").alias("_ll"))
-        jumped = pin(
-            stepped.join(jump, stepped["label"] == jump["_lv"], "left").select(
-                "v", F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label"))).alias("label")
-            )
-        )
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "_old"), "v")
-            .filter(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise ComponentsDidNotConverge(f"labels still changing after {max_rounds} rounds")
+    return pairs.select(F.greatest("a", "b").alias("src"), F.least("a", "b").alias("dst")).distinct()
 
 
 def transfer_network_components(bank) -> DataFrame:
     """Accounts in at least one transfer edge, with their component's smallest id and size."""
-    labels = connected_components(transfer_edges(bank))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        F.col("v").alias("account_id"),
-        F.col("label").alias("component_id"),
+    members = pin(connected_components(transfer_edges(bank)))
+    sizes = pin(members.groupBy("component").agg(F.count(F.lit(1)).alias("component_size")))
+    return members.join(sizes, "component").select(
+        F.col("vertex").alias("account_id"),
+        F.col("component").alias("component_id"),
         F.col("component_size").cast("bigint"),
     )
