@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
+from ledgerwise.operators.lineage import pin
 from ledgerwise.plans import activity, anomalies, deletes, history, integrity, loads, profiles, reports, transfers
 from ledgerwise.sources import writers
-from ledgerwise.sources.loader import load_bank
+from ledgerwise.sources.loader import load_bank, table_path
 
 
 def top_customers(spark: SparkSession, path: str) -> DataFrame:
@@ -311,7 +312,13 @@ def append_transactions(spark: SparkSession, path: str) -> DataFrame:
 
 
 def set_account_status(spark: SparkSession, path: str) -> DataFrame:
-    return transfers.set_account_status(load_bank(spark, path))
+    """Each account's resulting status; the accounts with that status are written to a new version."""
+    bank = load_bank(spark, path)
+    found = pin(transfers.set_account_status(bank))
+    after = found.select("id", "statut_after")
+    changed = bank.accounts.join(after, "id").withColumn("statut", F.col("statut_after")).select(bank.accounts.columns)
+    writers.write_new_version(changed, writers.work_folder(spark, "set_account_status"), "accounts")
+    return found
 
 
 def account_status_as_of(spark: SparkSession, path: str) -> DataFrame:
@@ -371,3 +378,11 @@ def card_spend_by_network(spark: SparkSession, path: str) -> DataFrame:
 
 def fee_income_by_account_type(spark: SparkSession, path: str) -> DataFrame:
     return activity.fee_income_by_account_type(load_bank(spark, path))
+
+
+def account_daily_balances(spark: SparkSession, path: str) -> DataFrame:
+    return activity.account_daily_balances(load_bank(spark, path))
+
+
+def transfer_pair_velocity(spark: SparkSession, path: str) -> DataFrame:
+    return activity.transfer_pair_velocity(spark.read.parquet(table_path(path, "instant_transfers")))

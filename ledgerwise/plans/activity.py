@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -305,3 +305,54 @@ def fee_income_by_account_type(bank) -> DataFrame:
         "total_fees",
         F.col("nb_accounts").cast("bigint"),
     )
+
+
+def account_daily_balances(bank) -> DataFrame:
+    """Balance of each account before and after each day with completed rows.
+
+    The stored amount is the balance after all of the account's rows, so each
+    day's balance is that amount without what later days moved.
+    """
+    rows = ledger(bank, "account_id", "amount", "date", "direction", "status").filter(
+        completed() & (F.col("amount") > 0) & F.col("date").isNotNull()
+    )
+    moved = {name: F.coalesce(F.sum(F.when(direction(code), F.col("amount"))), F.lit(0)).cast("decimal(25,2)")
+             for name, code in (("total_credits", "C"), ("total_debits", "D"))}
+    days = (
+        rows.filter(direction("C") | direction("D"))
+        .groupBy("account_id", F.to_date("date").alias("jour"))
+        .agg(*(total.alias(name) for name, total in moved.items()))
+    )
+    later = Window.partitionBy("account_id").orderBy(F.desc("jour")).rowsBetween(Window.unboundedPreceding, -1)
+    net = F.col("total_credits") - F.col("total_debits")
+    accounts = bank.accounts.select(F.col("id").alias("account_id"), F.col("amount").alias("stored"))
+    end = F.col("stored") - F.coalesce(F.sum(net).over(later), F.lit(0))
+    return (
+        days.join(accounts, "account_id")
+        .withColumn("solde_fin", end.cast("decimal(27,2)"))
+        .select(
+            "account_id", "jour", (F.col("solde_fin") - net).cast("decimal(27,2)").alias("solde_debut"),
+            "total_credits", "total_debits", "solde_fin",
+        )
+    )
+
+
+def transfer_pair_velocity(transfers: DataFrame) -> DataFrame:
+    """For each transfer, the number and sum of its pair's transfers in the 24 hours up to it.
+
+    A busy pair is cut into days: each transfer is also shown to the day after
+    its own, so a window never needs more than two days of one pair.
+    """
+    day = 86_400_000_000
+    columns = ["transfer_id", "source_id", "dest_id", "executed_at", "amount"]
+    rows = transfers.select(columns).distinct().filter("amount > 0 AND source_id != dest_id")
+    moment = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), "executed_at")
+    shown = rows.withColumn("moment", moment).withColumn("own_day", F.floor(F.col("moment") / day))
+    shown = shown.withColumn("day", F.explode(F.array("own_day", F.col("own_day") + 1)))
+    window = Window.partitionBy("source_id", "dest_id", "day").orderBy("moment").rangeBetween(1 - day, 0)
+    return (
+        shown.withColumn("nb_24h", F.count(F.lit(1)).over(window))
+        .withColumn("total_24h", F.sum("amount").over(window).cast("decimal(25,2)"))
+        .filter("day = own_day")
+        .select("transfer_id", "source_id", "dest_id", "executed_at", "nb_24h", "total_24h")
+    )

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwise.functions.text import id_text
+from ledgerwise.operators.lineage import pin
 from ledgerwise.sources import writers
 from ledgerwise.sources.loader import Bank
-from ledgerwise.sources.schema import BANK_TABLES, FOREIGN_KEYS, PRIMARY_KEYS
+from ledgerwise.sources.schema import FOREIGN_KEYS, PRIMARY_KEYS
 
 
 def _ids(bank: Bank, ids: DataFrame | Iterable[int]) -> DataFrame:
@@ -116,6 +117,7 @@ def delete_rows(bank: Bank, table: str, ids, output: str | None = None) -> DataF
         return blockers.select(
             F.lit(table).alias("table_name"), F.col("parent_id").cast("string").alias("key"), F.lit("refused").alias("action")
         ).distinct()
+    targets = pin(targets.join(bank.table(table), F.col("_del") == F.col("id"), "left_semi"))  # others have no effect
     deleted = (
         bank.table(table)
         .join(targets, F.col("id") == targets["_del"], "left_semi")
@@ -138,5 +140,3 @@ def delete_rows(bank: Bank, table: str, ids, output: str | None = None) -> DataF
     writers.publish(spark, version)
     return spark.read.parquet(f"{version}/_delete_report.parquet")
 
-
-DELETE_TABLES = BANK_TABLES

@@ -40,7 +40,6 @@ from ledgerwise.operators.lineage import pin
 AMOUNT = T.DecimalType(15, 2)
 BALANCE = T.DecimalType(20, 2)
 SUCCESS = "Virement effectué avec succès"
-MAX_ROUNDS = 1000
 
 # (code, reason) of the rules, in the order they are tested.
 RULES = (
@@ -55,10 +54,6 @@ RULES = (
 )
 
 
-class SettlementDidNotConverge(RuntimeError):
-    """The batch needs more rounds than allowed (a very long dependency chain)."""
-
-
 def _cents(col: Column) -> Column:
     return (col * 100).cast("bigint")
 
@@ -183,7 +178,6 @@ def _decide_round(state: DataFrame, largest_account_legs: int | None = None) ->
 def settle_transfers(
     bank: Bank,
     requests: DataFrame | None = None,
-    max_rounds: int = MAX_ROUNDS,
     local_key_rows: int = LOCAL_KEY_ROWS,
 ) -> DataFrame:
     """Decide a batch as if executed one by one in request_id order.
@@ -211,12 +205,9 @@ def settle_transfers(
     busiest = largest_group(_legs(state), "account_id")
     if busiest > local_key_rows:
         busiest = None
-    for _ in range(max_rounds):
-        if state.filter(F.col("state") == "U").limit(1).count() == 0:
-            break
+    # Each round decides the earliest open request at least, so this ends.
+    while state.filter(F.col("state") == "U").limit(1).count():
         state = pin(_decide_round(state, busiest))
-    else:
-        raise SettlementDidNotConverge(f"undecided requests remain after {max_rounds} rounds")
     accepted_legs = _legs(state.filter(F.col("state") == "A")).withColumn(
         "v", F.when(F.col("is_debit"), -F.col("cents")).otherwise(F.col("cents"))
     )

@@ -37,7 +37,7 @@ def rows_of_spark(df):
 def duck(path: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in ALL_TABLES:
+    for t in (*ALL_TABLES, "instant_transfers"):
         f = os.path.join(path, f"{t}.parquet")
         if os.path.exists(f):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{f}')")
