@@ -5,7 +5,7 @@ the order, as long as it is the same for all. With rare n-grams first, few
 documents meet. Pairs that the filters leave are verified on whole sets, once.
 
 Large groups of near copies would still meet in all pairs. So each n-gram
-first links its documents with a single leader. Pairs that this has put into
+first links its documents with a single leader, the most typical of them. Pairs that this has put into
 one component need no further look, and only what is still apart, but shares
 an n-gram, is compared pair by pair.
 """
@@ -61,21 +61,23 @@ class Similarity:
 
 
 def _sets_and_rarity(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Rows (key, set_id, size, outline) for documents, and rows (block, counts) on how frequent n-grams are.
+    """Rows (key, set_id, size, outline, odd) for documents, and rows (block, counts) on how frequent n-grams are.
 
     N-grams are counted in a fixed number of buckets, each set once per task.
-    The outline has how many of a set's n-grams fall into each of 256 classes.
+    The outline has how many of a set's n-grams fall into each of 256 classes,
+    ``odd`` a bit for each class with an odd number.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, seen = np.zeros(1 << _RARITY_BITS, np.int64), set()
         for batch in batches:
-            ids, sizes, outlines, new = [], [], [], []
+            ids, sizes, outlines, odd, new = [], [], [], [], []
             for set_id, found in ngram_sets(batch, 1):
                 ids.append(set_id)
                 sizes.append(len(found))
                 counts = np.bincount((found & np.uint64(_OUTLINE - 1)).astype(np.int64), minlength=_OUTLINE)
                 outlines.append(counts.astype(np.uint8).tobytes() if set_id is not None and set_id not in seen else None)
+                odd.append(np.packbits((counts & 1).astype(np.uint8)).view(np.int64).tolist())
                 if outlines[-1] is not None:
                     seen.add(set_id)
                     new.append(found >> np.uint64(64 - _RARITY_BITS))
@@ -83,18 +85,18 @@ def _sets_and_rarity(docs: DataFrame, key: str, text: str) -> DataFrame:
                 frequent += np.bincount(np.concatenate(new).astype(np.int64), minlength=len(frequent))
             nothing = pa.nulls(len(ids))
             columns = [batch.column(0), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(outlines, pa.binary())]
-            columns += [nothing.cast(pa.int32()), nothing.cast(pa.binary())]
+            columns += [pa.array(odd, pa.list_(pa.int64())), nothing.cast(pa.int32()), nothing.cast(pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, schema.names)
         blocks = frequent.astype("<u4").reshape(-1, 1 << _BLOCK_BITS)
         if seen:
-            nothing = [pa.nulls(len(blocks), t) for t in (key_type, pa.int64(), pa.int64(), pa.binary())]
+            nothing = [pa.nulls(len(blocks), t) for t in (key_type, pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()))]
             counts = pa.array([b.tobytes() for b in blocks], pa.binary())
             yield pa.RecordBatch.from_arrays([*nothing, pa.array(range(len(blocks)), pa.int32()), counts], schema.names)
 
     from pyspark.sql.pandas.types import to_arrow_type
 
     key_type = to_arrow_type(docs.schema[key].dataType)
-    new = T.StructType.fromDDL("set_id long, size long, outline binary, block int, counts binary")
+    new = T.StructType.fromDDL("set_id long, size long, outline binary, odd array<long>, block int, counts binary")
     schema = T.StructType([T.StructField("key", docs.schema[key].dataType), *new])
     return docs.select(F.col(key).alias("key"), text).mapInArrow(run, schema)
 
@@ -145,16 +147,6 @@ def _prefixes(docs: DataFrame, text: str, rarity: np.ndarray, similar: Similarit
     return docs.select(text).mapInArrow(run, "token long, set_id long, size int, place int")
 
 
-def _only(rows: DataFrame, known: np.ndarray) -> DataFrame:
-    """The rows whose first column passes the filter."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(passes(known, batch.column(0).to_numpy())))
-
-    return rows.mapInArrow(run, rows.schema)
-
-
 def _alike_outlines(similar: Similarity):
     """Whether two sets can be similar by their outlines: each n-gram that a class has more of is not shared."""
 
@@ -216,47 +208,60 @@ def similar_groups(docs: DataFrame, text: str = "text", key: str = "doc_id", per
     similar = Similarity(percent)
     found = staged(_sets_and_rarity(docs, key, text), "ngram_outlines")
     rows = found.filter("block IS NULL").select("key", "set_id", "size")
-    outlines = found.filter("outline IS NOT NULL").select("set_id", "size", "outline").dropDuplicates(["set_id"])
+    outlines = found.filter("outline IS NOT NULL").select("set_id", "size", "outline", "odd").dropDuplicates(["set_id"])
     outlines = staged(outlines, "ngram_outlines")
     rarity = _rarity(found.filter("block IS NOT NULL").select("block", "counts"))
 
     prefixes = staged(_prefixes(docs, text, rarity, similar), "ngram_prefixes")
-    groups = prefixes.groupBy("token").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("last"))
-    groups = staged(groups.filter("leader < last").select("token", "leader"), "ngram_groups")
-    members = _only(prefixes, bit_filter(groups.select("token"))).join(groups, "token")
-    members = staged(members, "ngram_members")
-
-    with_leader = members.filter("set_id != leader").select(F.col("set_id").alias("a"), F.col("leader").alias("b"))
+    groups = prefixes.groupBy("token").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last"))
+    groups = staged(groups.filter("first < last").select("token"), "ngram_groups")
+    members = staged(prefixes.join(groups, "token"), "ngram_members")
+
+    # The more of its rarest n-grams a document shares, the less it has of its own:
+    # of many edited copies the original leads.
+    common = members.groupBy("set_id").agg(F.count(F.lit(1)).alias("common"))
+    common = staged(common.join(outlines.select("set_id", "odd"), "set_id"), "ngram_common")
+    members = staged(members.join(common, "set_id"), "ngram_members")
+    typical = F.struct((F.col("common") / F.col("size")).alias("share"), "set_id")
+    leaders = members.groupBy("token").agg(F.max(typical).alias("leader"))
+    leaders = staged(leaders.select("token", F.col("leader.set_id").alias("leader")), "ngram_groups")
+    with_leader = members.join(leaders, "token").filter("set_id != leader")
+    with_leader = with_leader.select(F.greatest("set_id", "leader").alias("a"), F.least("set_id", "leader").alias("b"))
     with_leader = staged(with_leader.distinct(), "ngram_pairs")
     links = staged(_verified(with_leader, outlines, docs, text, similar), "ngram_links")
     parts = staged(connected_components(links), "ngram_components")
 
     placed = members.join(parts, F.col("set_id") == F.col("vertex"), "left").select(
-        "token", "set_id", "size", "place", F.coalesce("component", "set_id").alias("part")
+        "token", "set_id", "size", "place", "odd", F.coalesce("component", "set_id").alias("part")
     )
     placed = staged(placed, "ngram_members")
     # The largest part of each n-gram's documents is only compared with the others.
     largest = placed.groupBy("token", "part").agg(F.count(F.lit(1)).alias("n")).groupBy("token").agg(
         F.max(F.struct("n", "part")).alias("most"), F.count(F.lit(1)).alias("parts")
     )
-    apart = staged(largest.filter("parts > 1").select("token", F.col("most.part").alias("main")), "ngram_groups")
-    some = placed.join(apart, "token")
+    mixed = staged(largest.filter("parts > 1").select("token", F.col("most.part").alias("main")), "ngram_groups")
+    some = placed.join(mixed, "token")
     one = some.filter("part != main").select(
-        "token", F.col("set_id").alias("a"), F.col("size").alias("n"), F.col("place").alias("i"), F.col("part").alias("part_a")
+        "token", F.col("set_id").alias("a"), F.col("size").alias("n"), F.col("place").alias("i"), F.col("part").alias("part_a"),
+        F.col("odd").alias("odd_a"),
     )
     other = some.select(
         F.col("token").alias("t"), F.col("set_id").alias("b"), F.col("size").alias("m"), F.col("place").alias("j"),
-        F.col("part").alias("part_b"), "main",
+        F.col("part").alias("part_b"), F.col("odd").alias("odd_b"), "main",
     )
     # No more can be shared than what stands before the common n-gram in both sets, and from it on in both.
     most = F.least("i", "j") + F.least(F.col("n") - F.col("i"), F.col("m") - F.col("j"))
+    # Where one set has an odd number of a class and the other an even one, at least one n-gram is not shared.
+    apart = sum(F.bit_count(F.col("odd_a")[k].bitwiseXOR(F.col("odd_b")[k])) for k in range(_OUTLINE // 64))
+    suffix = F.floor((F.col("n") + F.col("m") - apart) / 2)
     pairs = one.join(
         other,
         (F.col("token") == F.col("t"))
         & (F.col("part_a") != F.col("part_b"))
         & ((F.col("part_b") == F.col("main")) | (F.col("a") < F.col("b")))
         & (100 * F.least("n", "m") >= percent * F.greatest("n", "m"))
-        & similar.enough(most, F.col("n"), F.col("m")),
+        & similar.enough(most, F.col("n"), F.col("m"))
+        & similar.enough(suffix, F.col("n"), F.col("m")),
     ).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     pairs = staged(pairs.distinct().join(with_leader, ["a", "b"], "left_anti"), "ngram_pairs")
     more = _verified(pairs, outlines, docs, text, similar)
