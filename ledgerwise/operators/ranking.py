@@ -39,23 +39,13 @@ def row_numbers(
     order: Sequence[Column],
     out: str = "row_number",
     total: str | None = None,
-    local_rows: int = 0,
 ) -> DataFrame:
     """Add a 1-based row number following ``order``, which must be a total order.
 
     ``total`` optionally names a column that receives the overall row count.
     The numbered rows are checkpointed to the session's checkpoint folder, so
-    every later use (and any retried task) reads the same numbering. Frames
-    of at most ``local_rows`` rows (counted first) are numbered with a window
-    function in one task.
+    every later use (and any retried task) reads the same numbering.
     """
-    if local_rows:
-        df = pin(df)
-        if df.count() <= local_rows:
-            cols = [F.row_number().over(Window.orderBy(*order)).cast("bigint").alias(out)]
-            if total:
-                cols.append(F.count(F.lit(1)).over(Window.partitionBy()).cast("bigint").alias(total))
-            return df.select("*", *cols)
     parts = _partition_count(df)
     ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("_rk_mid", F.monotonically_increasing_id()).select(
@@ -115,45 +105,14 @@ def _common_type(df: DataFrame, specs: Sequence[RankSpec]) -> T.DataType:
     return T.DoubleType()
 
 
-# Frames with at most this many rows are ranked with ordinary window functions
-# in one task: the size is checked first, so that task's work is bounded.
-LOCAL_RANK_ROWS = 1_000_000
-
-
-def _order_value(s: RankSpec) -> Column:
-    v = F.col(s.value)
-    return v.desc_nulls_last() if s.descending else v.asc_nulls_last()
-
-
-def _window_ranks(df: DataFrame, key: str, specs: Sequence[RankSpec]) -> DataFrame:
-    cols = []
-    for s in specs:
-        by_value = Window.orderBy(_order_value(s))
-        by_value_key = Window.orderBy(_order_value(s), F.col(key).asc())
-        if s.rank:
-            cols.append(F.rank().over(by_value).cast("int").alias(s.rank))
-        if s.dense:
-            cols.append(F.dense_rank().over(by_value).cast("int").alias(s.dense))
-        if s.row_number:
-            cols.append(F.row_number().over(by_value_key).cast("bigint").alias(s.row_number))
-        if s.total:
-            cols.append(F.count(F.lit(1)).over(Window.partitionBy()).cast("bigint").alias(s.total))
-    return df.select("*", *cols)
-
-
-def rank_columns(
-    df: DataFrame, key: str, specs: Sequence[RankSpec], local_rows: int = LOCAL_RANK_ROWS
-) -> DataFrame:
+def rank_columns(df: DataFrame, key: str, specs: Sequence[RankSpec]) -> DataFrame:
     """Add the ranks described by ``specs`` to ``df``; ``key`` must be unique.
 
-    ``df`` is checkpointed first (the range partitioner samples its input and
+    ``df`` is checkpointed first: the range partitioner samples its input and
     the result is joined back to it; neither should recompute the aggregation
-    that produced it) and counted: up to ``local_rows`` rows are ranked with
-    window functions in one task, larger frames with the distributed path.
+    that produced it.
     """
     df = pin(df)
-    if df.count() <= local_rows:
-        return _window_ranks(df, key, specs)
     vtype = _common_type(df, specs)
     entries = []
     for i, s in enumerate(specs):
@@ -168,6 +127,8 @@ def rank_columns(
         firsts = row_numbers(firsts, [F.col("_m").asc(), F.col("_sv").asc_nulls_last()], out="_drn")
     else:
         firsts = firsts.withColumn("_drn", F.lit(0).cast("bigint"))
+    # A value may hold a third of the rows: only a join with a plain table can be split.
+    firsts = pin(firsts)
     starts = numbered.groupBy("_m").agg(F.min("_rn").alias("_start"), F.count(F.lit(1)).alias("_n"))
     dstarts = firsts.groupBy("_m").agg(F.min("_drn").alias("_dstart"))
     per_metric = starts.join(dstarts, "_m")

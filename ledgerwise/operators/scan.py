@@ -22,16 +22,6 @@ from pyspark.sql import types as T
 from ledgerwise.operators.lineage import pin
 
 
-# Keys with at most this many rows may be scanned with a per-key window.
-LOCAL_KEY_ROWS = 2_000_000
-
-
-def largest_group(df: DataFrame, key: str) -> int:
-    """Row count of the largest key (a partial aggregate, then one number)."""
-    top = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    return int(top or 0)
-
-
 def _local_sums(key: str, values: Sequence[str], outs: Sequence[str]):
     def run(batches):
         pid = TaskContext.get().partitionId()
@@ -69,24 +59,12 @@ def running_sums(
     values: Sequence[str],
     outs: Sequence[str],
     inclusive: bool = False,
-    largest_key_rows: int | None = None,
-    local_rows: int = LOCAL_KEY_ROWS,
 ) -> DataFrame:
     """Per-``key`` running sums of integer ``values`` in ``order`` (a total order within a key).
 
     ``outs`` name the result columns; sums are exclusive (strictly earlier
     rows) unless ``inclusive``. Values must be long integers (money in cents).
-
-    When the caller has checked that no key holds more than ``local_rows``
-    rows (``largest_key_rows``), ordinary per-key windows are used: each task
-    then holds whole keys, and the largest one is bounded by that check.
     """
-    if largest_key_rows is not None and largest_key_rows <= local_rows:
-        w = Window.partitionBy(key).orderBy(*order)
-        frame = w.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-        return df.select(
-            "*", *[F.coalesce(F.sum(v).over(frame), F.lit(0)).cast("bigint").alias(o) for v, o in zip(values, outs)]
-        )
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = [key, *order]

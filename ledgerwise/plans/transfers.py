@@ -16,13 +16,15 @@ earlier requests::
 the request is accepted if ``low >= amount``, rejected if ``high < amount``,
 and otherwise stays undecided. The earliest undecided request always has
 ``low == high``, so every round decides at least one request; in practice a
-handful of rounds settle the whole batch. Running sums use
+handful of rounds settle the whole batch. A round carries open requests only:
+what was accepted in the round before is added to the sums they hold. Running sums use
 ``operators.scan.running_sums``, which splits a busy account over many tasks,
 and every round is checkpointed to cut the lineage.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +32,8 @@ from pyspark.sql import types as T
 
 from ledgerwise.functions.ledger import distinct_by
 from ledgerwise.functions.text import money_text, norm
-from ledgerwise.operators.ranking import LOCAL_RANK_ROWS, row_numbers
-from ledgerwise.operators.scan import LOCAL_KEY_ROWS, largest_group, running_sums
+from ledgerwise.operators.ranking import row_numbers
+from ledgerwise.operators.scan import running_sums
 from ledgerwise.sources import writers
 from ledgerwise.sources.loader import Bank
 from ledgerwise.sources.schema import SCHEMAS
@@ -40,6 +42,7 @@ from ledgerwise.operators.lineage import pin
 AMOUNT = T.DecimalType(15, 2)
 BALANCE = T.DecimalType(20, 2)
 SUCCESS = "Virement effectué avec succès"
+ROUNDS_APART = 32  # results of so many settlement rounds are kept apart before they are written as one
 
 # (code, reason) of the rules, in the order they are tested.
 RULES = (
@@ -116,32 +119,41 @@ def validate_transfers(bank: Bank, requests: DataFrame | None = None) -> DataFra
 
 
 def _legs(state: DataFrame) -> DataFrame:
-    """Two legs per open request: the debit on the source, the credit on the destination."""
+    """Two legs per request: the debit on the source, the credit on the destination."""
     return state.select(
         "request_id",
         F.inline(
             F.array(
                 F.struct(
                     F.col("source_id").alias("account_id"),
+                    F.col("dest_id").alias("other_id"),
                     F.lit(True).alias("is_debit"),
                     F.col("cents"),
                     F.col("state"),
                     F.col("open_cents"),
+                    F.col("net_cents"),
                 ),
                 F.struct(
                     F.col("dest_id").alias("account_id"),
+                    F.col("source_id").alias("other_id"),
                     F.lit(False).alias("is_debit"),
                     F.col("cents"),
                     F.col("state"),
                     F.lit(0).cast("bigint").alias("open_cents"),
+                    F.lit(0).cast("bigint").alias("net_cents"),
                 ),
             )
         ),
     )
 
 
-def _decide_round(state: DataFrame, largest_account_legs: int | None = None) -> DataFrame:
-    """One settlement round: decide every undecided request the bounds allow."""
+def _decide_round(state: DataFrame) -> DataFrame:
+    """One settlement round: the open requests of ``state``, each decided if the bounds allow.
+
+    ``state`` also has what the round before accepted. Those amounts move into
+    ``net_cents``, the sum of accepted transfers before a request on its
+    source account, so they needn't be carried any further.
+    """
     open_accounts = state.filter(F.col("state") == "U").select(F.col("source_id").alias("account_id")).distinct()
     legs = _legs(state).join(open_accounts, "account_id", "left_semi")
     legs = legs.select(
@@ -160,31 +172,26 @@ def _decide_round(state: DataFrame, largest_account_legs: int | None = None) ->
         ["request_id"],
         ["v_net", "v_udeb", "v_ucred"],
         ["net_before", "udeb_before", "ucred_before"],
-        largest_key_rows=largest_account_legs,
     )
-    low = F.col("open_cents") + F.col("net_before") - F.col("udeb_before")
-    high = F.col("open_cents") + F.col("net_before") + F.col("ucred_before")
-    decided = sums.filter(F.col("is_debit") & (F.col("state") == "U")).select(
+    net = F.col("net_cents") + F.col("net_before")
+    low = F.col("open_cents") + net - F.col("udeb_before")
+    high = F.col("open_cents") + net + F.col("ucred_before")
+    return sums.filter(F.col("is_debit") & (F.col("state") == "U")).select(
         "request_id",
-        F.when(low >= F.col("cents"), F.lit("A")).when(high < F.col("cents"), F.lit("R")).otherwise(F.lit("U")).alias("new_state"),
-    )
-    return (
-        state.join(decided, "request_id", "left")
-        .withColumn("state", F.coalesce(F.col("new_state"), F.col("state")))
-        .drop("new_state")
+        F.col("account_id").alias("source_id"),
+        F.col("other_id").alias("dest_id"),
+        "cents",
+        "open_cents",
+        net.alias("net_cents"),
+        F.when(low >= F.col("cents"), F.lit("A")).when(high < F.col("cents"), F.lit("R")).otherwise(F.lit("U")).alias("state"),
     )
 
 
-def settle_transfers(
-    bank: Bank,
-    requests: DataFrame | None = None,
-    local_key_rows: int = LOCAL_KEY_ROWS,
-) -> DataFrame:
+def settle_transfers(bank: Bank, requests: DataFrame | None = None) -> DataFrame:
     """Decide a batch as if executed one by one in request_id order.
 
     Returns one row per distinct request with its outcome and, for accepted
-    requests, the source balance right after it. Accounts with more than
-    ``local_key_rows`` legs switch the running sums to the split scan.
+    requests, the source balance right after it.
     """
     r = requests_with_accounts(bank, requests)
     code, reason = _static_failure(snapshot_funds=False)
@@ -197,28 +204,28 @@ def settle_transfers(
             "dest_id",
             _cents(F.col("amount")).alias("cents"),
             _cents(F.col("source_balance")).alias("open_cents"),
+            F.lit(0).cast("bigint").alias("net_cents"),
             F.lit("U").alias("state"),
         )
     )
-    # Legs per account only shrink from round to round: measure the busiest
-    # account once to choose between per-account windows and the split scan.
-    busiest = largest_group(_legs(state), "account_id")
-    if busiest > local_key_rows:
-        busiest = None
     # Each round decides the earliest open request at least, so this ends.
+    done = [state.filter(F.col("state") != "U")]
     while state.filter(F.col("state") == "U").limit(1).count():
-        state = pin(_decide_round(state, busiest))
-    accepted_legs = _legs(state.filter(F.col("state") == "A")).withColumn(
+        judged_now = pin(_decide_round(state))
+        done.append(judged_now.filter(F.col("state") != "U"))
+        if len(done) > ROUNDS_APART:
+            done = [pin(reduce(DataFrame.unionByName, done))]
+        state = judged_now.filter(F.col("state") != "R")
+    settled = reduce(DataFrame.unionByName, done)
+    accepted_legs = _legs(settled.filter(F.col("state") == "A")).withColumn(
         "v", F.when(F.col("is_debit"), -F.col("cents")).otherwise(F.col("cents"))
     )
     after = (
-        running_sums(
-            accepted_legs, "account_id", ["request_id"], ["v"], ["net_incl"], inclusive=True, largest_key_rows=busiest
-        )
+        running_sums(accepted_legs, "account_id", ["request_id"], ["v"], ["net_incl"], inclusive=True)
         .filter(F.col("is_debit"))
         .select("request_id", (F.col("open_cents") + F.col("net_incl")).alias("after_cents"))
     )
-    decided = state.select("request_id", "state").join(after, "request_id", "left")
+    decided = settled.select("request_id", "state").join(after, "request_id", "left")
     out = judged.join(decided, "request_id", "left")
     accepted = F.col("state") == "A"
     # One row per request, read by every later step: pin it once.
@@ -248,7 +255,7 @@ def accepted_transfers(settled: DataFrame, bank: Bank, requests: DataFrame | Non
     source = requests if requests is not None else bank.transfer_requests
     reqs = distinct_by(source, "request_id").select("request_id", "requested_at")
     numbered = row_numbers(
-        acc.join(reqs, "request_id", "inner"), [F.col("request_id").asc()], out="k", local_rows=LOCAL_RANK_ROWS
+        acc.join(reqs, "request_id", "inner"), [F.col("request_id").asc()], out="k"
     )
     return numbered.select(
         "*",
@@ -473,7 +480,7 @@ def assign_ids(bank: Bank, requests: DataFrame | None = None) -> DataFrame:
     """Auto-increment ledger ids for new rows, one per request in ascending request_id."""
     max_tx = bank.transactions.agg(F.max("id")).first()[0] or 0
     reqs = distinct_by(requests if requests is not None else bank.transfer_requests, "request_id").select("request_id")
-    numbered = row_numbers(reqs, [F.col("request_id").asc()], out="k", local_rows=LOCAL_RANK_ROWS)
+    numbered = row_numbers(reqs, [F.col("request_id").asc()], out="k")
     return numbered.select("request_id", (F.lit(max_tx) + F.col("k")).cast("bigint").alias("id"))
 
 
@@ -492,7 +499,7 @@ class SettlementRun:
 
     def run(self) -> str:
         bank, spark = self.bank, self.bank.spark
-        settled = pin(settle_transfers(bank, self.requests))
+        settled = settle_transfers(bank, self.requests)
         numbered = pin(accepted_transfers(settled, bank, self.requests))
         version = writers.new_version(self.output)
         balances = apply_balance_changes(bank, settled)

@@ -15,8 +15,7 @@ def test_ranks_match_window_functions(spark):
     )
     specs = [RankSpec("a", rank="ra", dense="da", row_number="na", total="n"), RankSpec("b", rank="rb", row_number="nb")]
     cols = ["id", "ra", "da", "na", "rb", "nb", "n"]
-    distributed = rank_columns(df, "id", specs, local_rows=0).select(*cols, ntile("na", "n", 4).alias("qa"))
-    local = rank_columns(df, "id", specs).select(*cols, ntile("na", "n", 4).alias("qa"))
+    distributed = rank_columns(df, "id", specs).select(*cols, ntile("na", "n", 4).alias("qa"))
     wa = Window.orderBy(F.col("a").desc())
     wb = Window.orderBy(F.col("b").desc())
     want = df.select(
@@ -31,7 +30,6 @@ def test_ranks_match_window_functions(spark):
     )
     expected = sorted(map(tuple, want.collect()))
     assert sorted(map(tuple, distributed.collect())) == expected
-    assert sorted(map(tuple, local.collect())) == expected
 
 
 @settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -39,9 +37,8 @@ def test_ranks_match_window_functions(spark):
 def test_ntile_sizes(spark, n, buckets):
     df = spark.range(0, n)
     want = sorted(map(tuple, df.select(F.ntile(buckets).over(Window.orderBy("id")).alias("q"), "id").collect()))
-    for local in (0, 10_000):
-        got = row_numbers(df, [F.col("id")], out="rn", total="n", local_rows=local)
-        assert sorted(map(tuple, got.select(ntile("rn", "n", buckets).alias("q"), "id").collect())) == want
+    got = row_numbers(df, [F.col("id")], out="rn", total="n")
+    assert sorted(map(tuple, got.select(ntile("rn", "n", buckets).alias("q"), "id").collect())) == want
 
 
 def test_running_sums_with_one_hot_key(spark):
@@ -52,8 +49,6 @@ def test_running_sums_with_one_hot_key(spark):
         (F.col("id") % 17 - 5).cast("long").alias("v"),
     )
     split = running_sums(df, "k", ["o"], ["v"], ["s"]).select("k", "o", "s")
-    windowed = running_sums(df, "k", ["o"], ["v"], ["s"], largest_key_rows=14000).select("k", "o", "s")
     w = Window.partitionBy("k").orderBy("o").rowsBetween(Window.unboundedPreceding, -1)
     want = sorted(map(tuple, df.select("k", "o", F.coalesce(F.sum("v").over(w), F.lit(0)).alias("s")).collect()))
     assert sorted(map(tuple, split.collect())) == want
-    assert sorted(map(tuple, windowed.collect())) == want

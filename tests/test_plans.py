@@ -56,7 +56,7 @@ def test_distributed_ranks_only_window_over_partition_offsets(spark):
     from ledgerwise.operators.ranking import RankSpec, rank_columns
 
     df = spark.range(0, 3000).select("id", (F.col("id") % 7).alias("v"))
-    ranked = rank_columns(df, "id", [RankSpec("v", rank="r", dense="d", row_number="n")], local_rows=0)
+    ranked = rank_columns(df, "id", [RankSpec("v", rank="r", dense="d", row_number="n")])
     plan = plan_of(ranked)
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert all("_rk_pid" in line for line in windows)

@@ -123,14 +123,25 @@ def test_settlement_equals_serial_replay(spark, reqs, opening):
     got = {r["request_id"]: (r["reason"] or "accepted") for r in settled.collect()}
     want, final = serial_replay({i + 1: Decimal(opening[i]) for i in range(4)}, numbered)
     assert got == want
-    split = TR.settle_transfers(bank, local_key_rows=0)
-    assert {r["request_id"]: (r["reason"] or "accepted") for r in split.collect()} == want
     after = {r["id"]: r["amount_after"] for r in TR.apply_balance_changes(bank, settled).collect()}
     assert after == final
     assert sum(after.values()) == sum(Decimal(x) for x in opening)
     assert all(v >= 0 for v in after.values())
 
 
+def test_chain_of_transfers_that_fund_each_other(spark, monkeypatch):
+    # Each request waits for the one before it, so each takes a round of its own.
+    monkeypatch.setattr(TR, "ROUNDS_APART", 2)
+    bank = make_bank(
+        spark,
+        accounts=[account(i, 100 if i == 1 else 0) for i in range(1, 8)],
+        customers=[customer(i) for i in range(1, 8)],
+        transfer_requests=[request(i, i, i + 1, Decimal(100)) for i in range(1, 7)] + [request(7, 1, 2, Decimal(1))],
+    )
+    got = {r["request_id"]: (r["accepted"], r["solde_source_apres"]) for r in TR.settle_transfers(bank).collect()}
+    assert got == {i: (True, Decimal(0)) for i in range(1, 7)} | {7: (False, None)}
+
+
 def test_validate_uses_snapshot_only(spark):
     bank = scenario_bank(spark, [request(1, 5, 1, 700.00), request(2, 5, 1, 700.00)])
     got = outcomes(TR.validate_transfers(bank))
