@@ -8,12 +8,30 @@ parameters; the work itself lives in ``ledgerwise.plans`` and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwise.operators.lineage import pin
-from ledgerwise.plans import activity, anomalies, deletes, history, integrity, loads, profiles, reports, transfers
+from ledgerwise.plans import (
+    activity,
+    anomalies,
+    appends,
+    audit_trail,
+    customers,
+    day_close,
+    deletes,
+    dormancy,
+    history,
+    integrity,
+    loads,
+    profiles,
+    reports,
+    status_history,
+    transfers,
+)
+from ledgerwise.session import work_folder
 from ledgerwise.sources import writers
 from ledgerwise.sources.loader import load_bank, table_path
 
@@ -306,9 +324,8 @@ def append_transactions(spark: SparkSession, path: str) -> DataFrame:
     """The ledger with the settled batch's legs appended, written as a new version."""
     bank = load_bank(spark, path)
     legs = transfers.post_transfer_legs(_numbered(bank))
-    appended = bank.transactions.select(*loads.LEDGER_COLUMNS).unionByName(legs)
-    out = writers.write_new_version(appended, writers.work_folder(spark, "append_transactions"), "transactions")
-    return spark.read.schema(appended.schema).parquet(out)
+    version = appends.append_rows(bank, {"transactions": legs}, writers.work_folder(spark, "append_transactions"), F.localtimestamp())
+    return spark.read.schema(bank.transactions.schema).parquet(table_path(version, "transactions"))
 
 
 def set_account_status(spark: SparkSession, path: str) -> DataFrame:
@@ -386,3 +403,25 @@ def account_daily_balances(spark: SparkSession, path: str) -> DataFrame:
 
 def transfer_pair_velocity(spark: SparkSession, path: str) -> DataFrame:
     return activity.transfer_pair_velocity(spark.read.parquet(table_path(path, "instant_transfers")))
+
+
+def account_status_history(spark: SparkSession, path: str) -> DataFrame:
+    return status_history.account_status_history(load_bank(spark, path))
+
+
+def audit_trail_reconciliation(spark: SparkSession, path: str) -> DataFrame:
+    return audit_trail.audit_trail_reconciliation(load_bank(spark, path))
+
+
+def renew_cards(spark: SparkSession, path: str, as_of: dt.date = dt.date(2026, 7, 1)) -> DataFrame:
+    return customers.renew_cards(load_bank(spark, path), as_of)
+
+
+def dormancy_forecast(spark: SparkSession, path: str, month: dt.date = dt.date(2026, 6, 1)) -> DataFrame:
+    return dormancy.dormancy_forecast(load_bank(spark, path), month)
+
+
+def end_of_day_close(spark: SparkSession, path: str) -> DataFrame:
+    """Close the snapshot's day in a folder of its own; returns each account's closing balance."""
+    version = day_close.close_day(load_bank(spark, path), work_folder(spark, "end_of_day_close"))
+    return spark.read.parquet(table_path(version, day_close.CLOSING))

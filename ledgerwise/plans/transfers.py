@@ -32,8 +32,10 @@ from pyspark.sql import types as T
 
 from ledgerwise.functions.ledger import distinct_by
 from ledgerwise.functions.text import money_text, norm
+from ledgerwise.operators.asof import as_of
 from ledgerwise.operators.ranking import row_numbers
 from ledgerwise.operators.scan import running_sums
+from ledgerwise.plans.appends import with_defaults
 from ledgerwise.sources import writers
 from ledgerwise.sources.loader import Bank
 from ledgerwise.sources.schema import SCHEMAS
@@ -65,8 +67,13 @@ def _from_cents(col: Column, dtype=BALANCE) -> Column:
     return (col.cast(T.DecimalType(38, 0)) / 100).cast(dtype)
 
 
-def requests_with_accounts(bank: Bank, requests: DataFrame | None = None) -> DataFrame:
-    """Distinct requests joined to their source and destination accounts."""
+def requests_with_accounts(
+    bank: Bank, requests: DataFrame | None = None, changes: DataFrame | None = None
+) -> DataFrame:
+    """Distinct requests joined to their source and destination accounts.
+
+    With status ``changes``, accounts have the status of the request's moment.
+    """
     reqs = distinct_by(requests if requests is not None else bank.transfer_requests, "request_id")
     accounts = bank.accounts.select("id", "amount", "statut", "customer_id")
     src = accounts.select(
@@ -79,7 +86,13 @@ def requests_with_accounts(bank: Bank, requests: DataFrame | None = None) -> Dat
     dst = accounts.select(
         F.col("id").alias("dest_id"), F.lit(True).alias("_dst_found"), F.col("statut").alias("dest_statut")
     )
-    return reqs.join(src, "source_id", "left").join(dst, "dest_id", "left")
+    joined = reqs.join(src, "source_id", "left").join(dst, "dest_id", "left")
+    if changes is not None:
+        states = status_states(bank, changes)
+        for side in ("source", "dest"):
+            joined = as_of(joined, states, f"{side}_id", "requested_at", "_then")
+            joined = joined.withColumn(f"{side}_statut", F.coalesce("_then", f"{side}_statut")).drop("_then")
+    return joined
 
 
 def _static_failure(snapshot_funds: bool) -> tuple[Column, Column]:
@@ -187,13 +200,14 @@ def _decide_round(state: DataFrame) -> DataFrame:
     )
 
 
-def settle_transfers(bank: Bank, requests: DataFrame | None = None) -> DataFrame:
+def settle_transfers(bank: Bank, requests: DataFrame | None = None, changes: DataFrame | None = None) -> DataFrame:
     """Decide a batch as if executed one by one in request_id order.
 
     Returns one row per distinct request with its outcome and, for accepted
-    requests, the source balance right after it.
+    requests, the source balance right after it. Accounts count with their
+    stored status or, with status ``changes``, with that of the request's moment.
     """
-    r = requests_with_accounts(bank, requests)
+    r = requests_with_accounts(bank, requests, changes)
     code, reason = _static_failure(snapshot_funds=False)
     judged = r.withColumn("_code", code).withColumn("_reason", reason)
     state = pin(
@@ -407,6 +421,14 @@ def valid_status_changes(bank: Bank, changes: DataFrame | None = None) -> DataFr
     )
 
 
+def status_states(bank: Bank, changes: DataFrame | None = None) -> DataFrame:
+    """(key, moment, value): the status that each account takes at each moment with valid changes."""
+    valid = valid_status_changes(bank, changes).filter(F.col("changed_at").isNotNull())
+    return valid.groupBy(F.col("account_id").alias("key"), F.col("changed_at").alias("moment")).agg(
+        F.max_by("statut_norm", "change_id").alias("value")
+    )
+
+
 def _latest_change(changes: DataFrame) -> DataFrame:
     order = F.struct("changed_at", "change_id")
     return changes.groupBy("account_id").agg(
@@ -460,20 +482,16 @@ def apply_defaults(requests: DataFrame, now) -> DataFrame:
 
     Supplied values (amount, devise, account) are kept even when null.
     """
-    now_col = now if isinstance(now, Column) else F.lit(now).cast("timestamp_ntz")
-    return distinct_by(requests, "request_id").select(
+    staged = distinct_by(requests, "request_id").select(
         "request_id",
-        F.col("amount").cast(AMOUNT),
-        now_col.alias("date"),
+        "amount",
         F.lit("D").alias("direction"),
-        F.lit("pending").alias("status"),
-        F.lit(None).cast("bigint").alias("parent_transfer_id"),
         "devise",
         F.col("source_id").alias("account_id"),
-        F.lit(1).cast("bigint").alias("type_id"),
-        F.lit(2).cast("bigint").alias("payment_method_id"),
-        F.lit(None).cast("bigint").alias("card_id"),
+        F.lit(1).alias("type_id"),
+        F.lit(2).alias("payment_method_id"),
     )
+    return with_defaults(staged, "transactions", now)
 
 
 def assign_ids(bank: Bank, requests: DataFrame | None = None) -> DataFrame:
@@ -484,6 +502,17 @@ def assign_ids(bank: Bank, requests: DataFrame | None = None) -> DataFrame:
     return numbered.select("request_id", (F.lit(max_tx) + F.col("k")).cast("bigint").alias("id"))
 
 
+def posted_tables(bank: Bank, settled: DataFrame, numbered: DataFrame, statuses: DataFrame) -> dict[str, DataFrame]:
+    """The tables that a settlement changes, as they are after it, and its receipts."""
+    return {
+        "accounts": merge_account_snapshot(bank, apply_balance_changes(bank, settled), statuses),
+        "transactions": bank.transactions.select(*LEDGER_COLUMNS).unionByName(post_transfer_legs(numbered)),
+        "audit_logs": bank.audit_logs.unionByName(audit_transfers(numbered)),
+        "logs": bank.logs.unionByName(link_audit_customers(bank, numbered)),
+        "receipts": transfer_receipts(numbered),
+    }
+
+
 class SettlementRun:
     """A full settlement with every output written once to a new version folder.
 
@@ -502,14 +531,9 @@ class SettlementRun:
         settled = settle_transfers(bank, self.requests)
         numbered = pin(accepted_transfers(settled, bank, self.requests))
         version = writers.new_version(self.output)
-        balances = apply_balance_changes(bank, settled)
         writers.write_table(settled, version, "settlement")
-        writers.write_table(merge_account_snapshot(bank, balances, bank.accounts.select("id", F.col("statut").alias("statut_after"))), version, "accounts")
-        legs = post_transfer_legs(numbered)
-        writers.write_table(bank.transactions.select(*LEDGER_COLUMNS).unionByName(legs), version, "transactions")
-        audits = audit_transfers(numbered)
-        writers.write_table(bank.audit_logs.unionByName(audits), version, "audit_logs")
-        writers.write_table(bank.logs.unionByName(link_audit_customers(bank, numbered)), version, "logs")
-        writers.write_table(transfer_receipts(numbered), version, "receipts")
+        stored = bank.accounts.select("id", F.col("statut").alias("statut_after"))
+        for name, rows in posted_tables(bank, settled, numbered, stored).items():
+            writers.write_table(rows, version, name)
         writers.publish(spark, version)
         return version

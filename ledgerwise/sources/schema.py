@@ -189,10 +189,13 @@ FOREIGN_KEYS: tuple[tuple[str, str, str, str], ...] = (
     ("logs", "audit_log_id", "audit_logs", "cascade"),
 )
 
-# Schema defaults applied to omitted ledger columns.
-LEDGER_DEFAULTS: dict[str, object] = {
-    "status": "pending",
-    "devise": "EUR",
-    "parent_transfer_id": None,
-    "card_id": None,
+# Values of omitted columns; RUN_TIME stands for the time of the run. Other omitted columns are null.
+RUN_TIME = object()
+DEFAULTS: dict[str, dict[str, object]] = {
+    "customers": {"created_at": RUN_TIME},
+    "beneficiaries": {"created_at": RUN_TIME},
+    "accounts": {"amount": 0, "devise": "EUR", "created_at": RUN_TIME, "statut": "active"},
+    "cards": {"status": "active"},
+    "transactions": {"date": RUN_TIME, "status": "pending", "devise": "EUR"},
+    "audit_logs": {"time": RUN_TIME},
 }
