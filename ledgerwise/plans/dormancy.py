@@ -44,4 +44,5 @@ def dormancy_forecast(bank, month: dt.date) -> DataFrame:
     now = accounts.select("account_id", "nb_tx", *like(F.lit(0)))
     # One more idle and one more active account keep rare pasts from certainty.
     p = F.coalesce((F.col("idle") + 1) / (F.col("n") + 2), F.lit(0.5))
-    return now.join(taught, ["active", "lately", "recent"], "left").select("account_id", "nb_tx", p.alias("p_inactif"))
+    # There are fewer kinds of past than 13 x 4 x 13, whatever the number of accounts.
+    return now.join(F.broadcast(taught), ["active", "lately", "recent"], "left").select("account_id", "nb_tx", p.alias("p_inactif"))

@@ -168,15 +168,20 @@ def check_unique(bank, tables: Iterable[str] = tuple(UNIQUE_COLUMNS)) -> DataFra
 
 
 def check_foreign_keys(bank, tables: Iterable[str] = BANK_TABLES) -> DataFrame:
-    """References to rows that do not exist; a null reference passes."""
+    """References to rows that do not exist; a null reference passes.
+
+    Each column's different values are checked first, so a value that very many
+    rows share costs no more than any other. Only rows of missing ones are fetched.
+    """
     wanted = set(tables)
     parts = []
     for child, col, parent, _policy in FOREIGN_KEYS:
         if child not in wanted:
             continue
-        parent_ids = bank.table(parent).select(F.col("id").alias("_ref")).filter(F.col("_ref").isNotNull()).distinct()
-        rows = bank.table(child).filter(F.col(col).isNotNull())
-        orphans = rows.join(parent_ids, rows[col] == parent_ids["_ref"], "left_anti")
+        rows = bank.table(child)
+        used = rows.select(F.col(col).alias("_ref")).filter(F.col("_ref").isNotNull()).distinct()
+        missing = used.join(bank.table(parent).select(F.col("id").alias("_ref")), "_ref", "left_anti")
+        orphans = rows.join(missing, rows[col] == missing["_ref"], "left_semi")
         parts.append(
             orphans.select(F.lit(child).alias("table_name"), key_of(child), F.lit(f"fk:{col}").alias("rule"))
         )

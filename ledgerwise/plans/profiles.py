@@ -65,16 +65,21 @@ def _profile_rows(values: list[tuple[int, str, F.Column, F.Column]], measure: st
 def column_profile(bank, table: str = "transactions", columns: Sequence[str] = DEFAULT_PROFILE_COLUMNS) -> DataFrame:
     """Exact cardinality of each leading prefix of ``columns`` and whether each column holds nulls.
 
-    The full tuples are deduplicated first (a partial aggregate), then every
-    prefix is counted in one pass over those tuples; a null counts as a value.
+    The full tuples are deduplicated first. Each shorter prefix is then grouped
+    from the next longer one, which carries the counts found so far; a null
+    counts as a value.
     """
     cols = list(columns)
-    tuples = bank.table(table).select(*cols).distinct()
-    aggs = []
-    for k in range(1, len(cols) + 1):
-        aggs.append(F.count_distinct(F.struct(*cols[:k])).alias(f"_c{k}"))
-        aggs.append(F.max(F.col(cols[k - 1]).isNull()).alias(f"_n{k}"))
-    one = tuples.agg(*aggs)
+    level = bank.table(table).select(*cols).distinct()
+    for k in range(len(cols), 0, -1):
+        longer = range(k + 1, len(cols) + 1)
+        level = level.groupBy(*cols[: k - 1]).agg(
+            F.count(F.lit(1)).alias(f"_c{k}"),
+            F.max(F.col(cols[k - 1]).isNull()).alias(f"_n{k}"),
+            *(F.sum(f"_c{j}").alias(f"_c{j}") for j in longer),
+            *(F.max(f"_n{j}").alias(f"_n{j}") for j in longer),
+        )
+    one = level.fillna(0)
     rows = [(k, c, F.col(f"_c{k}"), F.coalesce(F.col(f"_n{k}"), F.lit(False))) for k, c in enumerate(cols, 1)]
     return one.select(_profile_rows(rows, "cardinality", "bigint"))
 

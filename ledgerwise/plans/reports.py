@@ -25,6 +25,7 @@ from ledgerwise.functions.ledger import (
 )
 from ledgerwise.functions.numeric import mean_half_up, exact_mean
 from ledgerwise.functions.text import norm
+from ledgerwise.operators.lineage import pin
 from ledgerwise.operators.ranking import RankSpec, ntile, rank_columns
 
 D25 = T.DecimalType(25, 2)
@@ -222,7 +223,8 @@ def account_activity_ranking(bank, limit: int = 30) -> DataFrame:
     )
     # Dense rank inside each account type, computed over the distinct
     # (type, count) pairs so no task holds a whole account type.
-    pairs = act.groupBy("type_nfc", "nb_transactions").agg(F.count(F.lit(1)).alias("_k"))
+    by_balance = pin(by_balance)
+    pairs = by_balance.groupBy("type_nfc", "nb_transactions").agg(F.count(F.lit(1)).alias("_k"))
     in_type = pairs.select(
         "type_nfc",
         "nb_transactions",
@@ -347,12 +349,17 @@ def account_balances(bank, ids: Iterable[int] | None = None) -> DataFrame:
 def latest_transactions(bank, n: int = 2) -> DataFrame:
     """The n newest ledger rows by id.
 
-    The n greatest distinct ids are found first (a distributed top-k over one
-    column); only the rows holding them are then deduplicated.
+    Only rows near the greatest id are read: the range of ids below it grows
+    until it holds ``n`` different ones or reaches the smallest.
     """
-    top = bank.transactions.select("id").distinct().orderBy(F.col("id").desc()).limit(n)
-    rows = bank.transactions.join(F.broadcast(top), "id", "left_semi").distinct()
-    return rows.orderBy(F.col("id").desc())
+    least, greatest = bank.transactions.agg(F.min("id"), F.max("id")).first()
+    width, near = 16 * n, bank.transactions
+    while greatest is not None and greatest - width > least:
+        near = bank.transactions.filter(F.col("id") > greatest - width)
+        if near.select("id").distinct().limit(n).count() == n:
+            break
+        width, near = 16 * width, bank.transactions
+    return near.distinct().orderBy(F.col("id").desc()).limit(n)
 
 
 def latest_audit_entries(bank, n: int = 1) -> DataFrame:

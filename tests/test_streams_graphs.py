@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from datapaths import data_dir
 from ledgerwise import load_bank
 from ledgerwise.plans import activity, anomalies, network, segments
+from ledgerwise.plans.integrity import broken_rules, row_rules
 from ledgerwise.streaming import jobs as S
 
 
@@ -34,7 +35,9 @@ def test_stream_ingest_bursts_and_totals_equal_batch(spark):
     assert same(S.current_bursts(spark, root), anomalies.daily_bursts(bank))
     assert same(S.current_daily_totals(spark, root), activity.account_daily_activity(bank))
     ingested = S.ingested_ledger(spark, root)
-    assert ingested.count() == ingested.select("id").distinct().count()
+    rows = bank.transactions.distinct().withColumn("broken_rules", broken_rules(row_rules("transactions")))
+    assert same(ingested, rows.filter(F.size("broken_rules") == 0).drop("broken_rules"))
+    assert same(S.quarantined_rows(spark, root), rows.filter(F.size("broken_rules") > 0))
     # a rerun after the stream caught up adds nothing
     S.transaction_ingest(spark, src, root, files_per_batch=1)
     assert same(S.ingested_ledger(spark, root), ingested)
