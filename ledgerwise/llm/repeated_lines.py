@@ -1,18 +1,21 @@
-"""Removal of passages that documents share, line by line.
+"""Removal of passages that documents share, sentence by sentence.
 
-Every line is normalised and hashed, the digests are grouped over the whole
-corpus, and the first document that has a line keeps it. Elsewhere it is a
-repeat. Short lines such as ``Yes.`` repeat by chance, so repeats only go
+Every sentence of a line is normalised and hashed, the digests are
+grouped over the whole corpus, and the first document that has one keeps it.
+Elsewhere it is a repeat. Short sentences repeat by chance, so repeats only go
 where they stand side by side and make up a passage.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,67 +23,100 @@ from ledgerwise.llm.staging import staged
 from ledgerwise.llm.text_arrays import rows_of
 
 PASSAGE_WORDS = 30
-_LINES = "number int, nth int, start int, end int, words int, digest binary"
+_SENTENCE_END = re.compile(r"[.!?…][\"'”’»)\]]*\s+(?=\S)|[。！？][」』”’）]*\s*(?=[^\s。！？])")
+_REMOVED = "array<struct<number:int,start:int,end:int>>"
 
 
-def lines_of(docs: DataFrame, text: str, key: str) -> DataFrame:
-    """(doc, version, number, nth, start, end, words, digest) for each line that has words.
+class Unit(NamedTuple):
+    """A sentence; ``number`` counts lines, ``start`` and ``end`` are offsets in the text."""
 
-    ``doc`` and ``version``, a hash of the text, name the document; ``number``
-    counts all lines, ``nth`` those with words, ``start`` and ``end`` are
-    offsets in the text. The 128-bit digest ignores case and the amount of
-    white space.
+    number: int
+    start: int
+    end: int
+    words: list[str]
+
+
+def units_of(text: str) -> Iterator[Unit]:
+    """The sentences of each line that has words."""
+    at = 0
+    for number, line in enumerate(text.split("\n")):
+        if line.strip():
+            ends = [m.end() for m in _SENTENCE_END.finditer(line)]
+            for start, end in zip([0, *ends], [*ends, len(line)], strict=True):
+                yield Unit(number, at + start, at + end, line[start:end].lower().split())
+        at += len(line) + 1
+
+
+def unit_digests(docs: DataFrame, text: str, key: str) -> DataFrame:
+    """(doc, version, unit, digest) for each sentence.
+
+    ``doc`` and ``version``, a hash of the text, name the document; ``unit``
+    is the place in ``units_of``. The 128-bit digest ignores case and the
+    amount of white space.
     """
-    schema = T.StructType([T.StructField("doc", docs.schema[key].dataType), *T.StructType.fromDDL(f"version long, {_LINES}")])
+    schema = T.StructType([T.StructField("doc", docs.schema[key].dataType), *T.StructType.fromDDL("version long, unit int, digest binary")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             of: list[int] = []
-            found: list[tuple] = []
+            units: list[int] = []
+            digests: list[bytes] = []
             for row, text in enumerate(rows_of(batch.column(2))):
-                start = nth = 0
-                for number, line in enumerate((text or "").split("\n")):
-                    if words := line.lower().split():
-                        of.append(row)
-                        digest = xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "surrogatepass"))
-                        found.append((number, nth, start, start + len(line), len(words), digest))
-                        nth += 1
-                    start += len(line) + 1
-            columns = [pa.array(x, f.type) for x, f in zip(zip(*found, strict=True), kinds, strict=True)] if found else []
-            columns = columns or [pa.array([], f.type) for f in kinds]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c).take(pa.array(of, pa.int32())) for c in (0, 1)), *columns], schema.names)
-
-    kinds = [pa.field(n, pa.binary() if n == "digest" else pa.int32()) for n in T.StructType.fromDDL(_LINES).names]
+                for n, unit in enumerate(units_of(text or "")):
+                    of.append(row)
+                    units.append(n)
+                    digests.append(xxhash.xxh3_128_digest(" ".join(unit.words).encode("utf-8", "surrogatepass")))
+            names = (batch.column(c).take(pa.array(of, pa.int32())) for c in (0, 1))
+            yield pa.RecordBatch.from_arrays([*names, pa.array(units, pa.int32()), pa.array(digests, pa.binary())], schema.names)
+
     return docs.select(F.col(key), F.xxhash64(text), F.col(text)).mapInArrow(run, schema)
 
 
-def repeated_passages(
-    docs: DataFrame, text: str = "text", key: str = "doc_id", passage_words: int = PASSAGE_WORDS
-) -> DataFrame:
-    """(doc, version, removed): the lines to remove from each document that repeats passages.
+def repeated_units(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """(doc, version, repeats): the units of each document that are not the first with their digest.
 
-    A line is a repeat unless it is the first with its digest, in the order of
-    ``key`` and then of lines; null keys come last. Repeats that follow each
-    other, with at most empty lines between them, go if they have
-    ``passage_words`` words together.
+    The order is that of ``key`` and then of the text; null keys come last.
     """
-    lines = staged(lines_of(docs, text, key), "lines")
-    place = F.struct(F.col("doc").isNull().alias("unknown"), "doc", "version", "number")
-    firsts = lines.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
-    firsts = staged(firsts.filter("n > 1").select("digest", "first"), "line_firsts")
-    repeats = lines.join(firsts, "digest").filter(place != F.col("first"))
-    document = Window.partitionBy("doc", "version")
-    # Lines in a row have the same difference between their number and their rank among the repeats.
-    passage = F.col("nth") - F.dense_rank().over(document.orderBy("nth"))
-    line = F.struct("number", "start", "end")
-    return (
-        repeats.withColumn("passage", passage)
-        .groupBy("doc", "version", "passage")
-        .agg(F.collect_set(line).alias("lines"), F.sum("words").alias("words"))
-        .filter(F.col("words") >= passage_words)
-        .groupBy("doc", "version")
-        .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("lines")))).alias("removed"))
-    )
+    units = staged(unit_digests(docs, text, key), "units")
+    place = F.struct(F.col("doc").isNull().alias("unknown"), "doc", "version", "unit")
+    firsts = units.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
+    firsts = staged(firsts.filter("n > 1").select("digest", "first"), "unit_firsts")
+    repeats = units.join(firsts, "digest").filter(place != F.col("first"))
+    return repeats.groupBy("doc", "version").agg(F.collect_set("unit").alias("repeats"))
+
+
+def cut_repeats(text: str, repeats: set[int], passage_words: int) -> tuple[str, list[tuple[int, int, int]]]:
+    """The text without its repeated passages, and (number, start, end) of each part of a line that is gone.
+
+    A line that goes as a whole takes its line feed along.
+    """
+    gone: list[Unit] = []
+    passage: list[Unit] = []
+
+    def close_passage() -> None:
+        if sum(len(u.words) for u in passage) >= passage_words:
+            gone.extend(passage)
+        passage.clear()
+
+    for n, unit in enumerate(units_of(text)):
+        if n in repeats:
+            passage.append(unit)
+        else:
+            close_passage()
+    close_passage()
+
+    removed: list[tuple[int, int, int]] = []
+    for number, start, end in sorted({u[:3] for u in gone}):
+        if removed and removed[-1][0] == number and start <= removed[-1][2]:
+            _, start, before = removed.pop()
+            end = max(end, before)
+        removed.append((number, start, end))
+    lines, at, kept = "\n" + text, 0, []
+    for _, start, end in removed:
+        whole = lines[start] == "\n" and lines[end + 1 : end + 2] in ("", "\n")
+        kept.append(lines[at : start if whole else start + 1])
+        at = end + 1
+    return "".join([*kept, lines[at:]])[1:], removed
 
 
 def without_repeated_passages(
@@ -88,24 +124,31 @@ def without_repeated_passages(
 ) -> DataFrame:
     """``docs`` with the repeated passages taken out of its texts, and the column ``removed``.
 
-    ``removed`` lists the lines that are gone, each with its number, start and
-    end in the original text; it is empty for an unchanged document. Null and
-    empty texts stay as they are. Rows that repeat both the key and the text
-    are one document and are treated alike.
+    Repeated sentences that follow each other, also across lines, go
+    if they have ``passage_words`` words together. ``removed`` lists what is
+    gone, each part with the number of its line and its start and end in the
+    original text; it is empty for an unchanged document. Null and empty texts
+    stay as they are. Rows that repeat both the key and the text are one
+    document and are treated alike.
     """
-    gone = repeated_passages(docs, text, key, passage_words)
     found = docs.withColumn("_version", F.xxhash64(text)).alias("docs")
-    same = F.col(f"docs.{key}").eqNullSafe(F.col("gone.doc")) & (F.col("docs._version") == F.col("gone.version"))
-    numbers = F.col("gone.removed.number")
-    left = F.array_join(
-        F.filter(F.split(F.col(f"docs.{text}"), "\n", -1), lambda _, i: ~F.array_contains(numbers, i)), "\n"
-    )
-    kept = [
-        F.when(F.col("gone.doc").isNull() & F.col("gone.version").isNull(), F.col(f"docs.{c}")).otherwise(left).alias(c)
-        if c == text
-        else F.col(f"docs.`{c}`")
-        for c in docs.columns
-        if c.lower() != "removed"
-    ]
-    removed = F.coalesce("gone.removed", F.array().cast(gone.schema["removed"].dataType)).alias("removed")
-    return found.join(gone.alias("gone"), same, "left").select(*kept, removed)
+    same = F.col(f"docs.{key}").eqNullSafe(F.col("units.doc")) & (F.col("docs._version") == F.col("units.version"))
+    kept = [f for f in docs.schema if f.name.lower() != "removed"]
+    at = [f.name for f in kept].index(text)
+    schema = T.StructType([*kept, *T.StructType.fromDDL(f"removed {_REMOVED}")])
+    part = pa.struct([pa.field(n, pa.int32()) for n in ("number", "start", "end")])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts: list[str | None] = []
+            removed: list[list[dict]] = []
+            for old, repeats in zip(rows_of(batch.column(at)), batch.column(len(kept)), strict=True):
+                new, gone = cut_repeats(old, set(repeats.as_py()), passage_words) if repeats.is_valid else (None, [])
+                texts.append(new if gone else None)
+                removed.append([dict(zip(("number", "start", "end"), g, strict=True)) for g in gone])
+            columns = batch.columns[: len(kept)]
+            columns[at] = pc.coalesce(pa.array(texts, columns[at].type), columns[at])
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(removed, pa.list_(part))], schema.names)
+
+    joined = found.join(repeated_units(docs, text, key).alias("units"), same, "left")
+    return joined.select(*(F.col(f"docs.`{f.name}`") for f in kept), "units.repeats").mapInArrow(run, schema)

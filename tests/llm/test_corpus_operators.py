@@ -237,3 +237,12 @@ def test_repeated_passages(spark):
     found = {r.doc_id: (r.text, len(r.removed)) for r in without_repeated_passages(docs_of(spark, texts)).collect()}
     # "Yes." comes first in document 1, and "Other end" too; alone, neither is a passage.
     assert found == {0: (texts[0], 0), 1: ("Yes.\n\nOther end", 2), 2: (texts[2], 0), 3: (None, 0), 4: ("", 0), 5: (texts[5], 0)}
+
+
+def test_repeated_passage_within_longer_lines(spark):
+    passage = " ".join(prose(i, 12).capitalize() + "." for i in range(20, 25))
+    texts = [f"One own start. {passage} One own end.", f"Another | start. {passage.upper()} Another end.\nLast line", f"{passage[:60]} and more"]
+    found = {r.doc_id: (r.text, r.removed) for r in without_repeated_passages(docs_of(spark, texts)).collect()}
+    assert [found[i][0] for i in range(3)] == [texts[0], "Another | start. Another end.\nLast line", texts[2]]
+    [(number, start, end)] = found[1][1]
+    assert number == 0 and texts[1][start:end].strip() == passage.upper()
