@@ -1,9 +1,10 @@
-"""Removal of passages that documents share, sentence by sentence.
+"""Removal of text that documents share, by lines and by sentences.
 
-Every sentence of a line is normalised and hashed, the digests are
+Every line and every sentence is normalised and hashed, the digests are
 grouped over the whole corpus, and the first document that has one keeps it.
-Elsewhere it is a repeat. Short sentences repeat by chance, so repeats only go
-where they stand side by side and make up a passage.
+Elsewhere it is a repeat. A repeated line goes by itself. Sentences within a
+line also repeat by chance, so they only go where repeats stand side by side
+and make up a passage.
 """
 
 from __future__ import annotations
@@ -23,32 +24,39 @@ from ledgerwise.llm.staging import staged
 from ledgerwise.llm.text_arrays import rows_of
 
 PASSAGE_WORDS = 30
+LINE_WORDS = 3
 _SENTENCE_END = re.compile(r"[.!?…][\"'”’»)\]]*\s+(?=\S)|[。！？][」』”’）]*\s*(?=[^\s。！？])")
 _REMOVED = "array<struct<number:int,start:int,end:int>>"
 
 
 class Unit(NamedTuple):
-    """A sentence; ``number`` counts lines, ``start`` and ``end`` are offsets in the text."""
+    """A sentence, a line, or both; ``number`` counts lines, ``start`` and ``end`` are offsets in the text."""
 
     number: int
     start: int
     end: int
     words: list[str]
+    sentence: bool
+    line: bool
 
 
 def units_of(text: str) -> Iterator[Unit]:
-    """The sentences of each line that has words."""
+    """The sentences of each line that has words, and after them the line if it has more than one."""
     at = 0
     for number, line in enumerate(text.split("\n")):
-        if line.strip():
+        if words := line.lower().split():
             ends = [m.end() for m in _SENTENCE_END.finditer(line)]
-            for start, end in zip([0, *ends], [*ends, len(line)], strict=True):
-                yield Unit(number, at + start, at + end, line[start:end].lower().split())
+            if not ends:
+                yield Unit(number, at, at + len(line), words, True, True)
+            else:
+                for start, end in zip([0, *ends], [*ends, len(line)], strict=True):
+                    yield Unit(number, at + start, at + end, line[start:end].lower().split(), True, False)
+                yield Unit(number, at, at + len(line), words, False, True)
         at += len(line) + 1
 
 
 def unit_digests(docs: DataFrame, text: str, key: str) -> DataFrame:
-    """(doc, version, unit, digest) for each sentence.
+    """(doc, version, unit, digest) for each line and sentence.
 
     ``doc`` and ``version``, a hash of the text, name the document; ``unit``
     is the place in ``units_of``. The 128-bit digest ignores case and the
@@ -85,8 +93,8 @@ def repeated_units(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     return repeats.groupBy("doc", "version").agg(F.collect_set("unit").alias("repeats"))
 
 
-def cut_repeats(text: str, repeats: set[int], passage_words: int) -> tuple[str, list[tuple[int, int, int]]]:
-    """The text without its repeated passages, and (number, start, end) of each part of a line that is gone.
+def cut_repeats(text: str, repeats: set[int], passage_words: int, line_words: int) -> tuple[str, list[tuple[int, int, int]]]:
+    """The text without its repeated lines and passages, and (number, start, end) of each part of a line that is gone.
 
     A line that goes as a whole takes its line feed along.
     """
@@ -99,10 +107,13 @@ def cut_repeats(text: str, repeats: set[int], passage_words: int) -> tuple[str,
         passage.clear()
 
     for n, unit in enumerate(units_of(text)):
-        if n in repeats:
-            passage.append(unit)
-        else:
-            close_passage()
+        if n in repeats and unit.line and len(unit.words) >= line_words:
+            gone.append(unit)
+        if unit.sentence:
+            if n in repeats:
+                passage.append(unit)
+            else:
+                close_passage()
     close_passage()
 
     removed: list[tuple[int, int, int]] = []
@@ -120,11 +131,16 @@ def cut_repeats(text: str, repeats: set[int], passage_words: int) -> tuple[str,
 
 
 def without_repeated_passages(
-    docs: DataFrame, text: str = "text", key: str = "doc_id", passage_words: int = PASSAGE_WORDS
+    docs: DataFrame,
+    text: str = "text",
+    key: str = "doc_id",
+    passage_words: int = PASSAGE_WORDS,
+    line_words: int = LINE_WORDS,
 ) -> DataFrame:
-    """``docs`` with the repeated passages taken out of its texts, and the column ``removed``.
+    """``docs`` with the repeated lines and passages taken out of its texts, and the column ``removed``.
 
-    Repeated sentences that follow each other, also across lines, go
+    A repeated line goes if it has ``line_words`` words, as shorter ones repeat
+    by chance. Repeated sentences that follow each other, also across lines, go
     if they have ``passage_words`` words together. ``removed`` lists what is
     gone, each part with the number of its line and its start and end in the
     original text; it is empty for an unchanged document. Null and empty texts
@@ -143,7 +159,7 @@ def without_repeated_passages(
             texts: list[str | None] = []
             removed: list[list[dict]] = []
             for old, repeats in zip(rows_of(batch.column(at)), batch.column(len(kept)), strict=True):
-                new, gone = cut_repeats(old, set(repeats.as_py()), passage_words) if repeats.is_valid else (None, [])
+                new, gone = cut_repeats(old, set(repeats.as_py()), passage_words, line_words) if repeats.is_valid else (None, [])
                 texts.append(new if gone else None)
                 removed.append([dict(zip(("number", "start", "end"), g, strict=True)) for g in gone])
             columns = batch.columns[: len(kept)]

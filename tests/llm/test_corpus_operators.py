@@ -235,8 +235,8 @@ def test_repeated_passages(spark):
     passage = prose(7, 20) + "\n\n" + prose(8, 20)
     texts = [f"Own start\n{passage}\nOwn end", f"Yes.\n{passage.upper()}\nOther end", "Yes.\nOther end", None, "", prose(7, 20)]
     found = {r.doc_id: (r.text, len(r.removed)) for r in without_repeated_passages(docs_of(spark, texts)).collect()}
-    # "Yes." comes first in document 1, and "Other end" too; alone, neither is a passage.
-    assert found == {0: (texts[0], 0), 1: ("Yes.\n\nOther end", 2), 2: (texts[2], 0), 3: (None, 0), 4: ("", 0), 5: (texts[5], 0)}
+    # "Yes." comes first in document 1, and "Other end" too; such short lines repeat by chance.
+    assert found == {0: (texts[0], 0), 1: ("Yes.\n\nOther end", 2), 2: (texts[2], 0), 3: (None, 0), 4: ("", 0), 5: ("", 1)}
 
 
 def test_repeated_passage_within_longer_lines(spark):
@@ -246,3 +246,11 @@ def test_repeated_passage_within_longer_lines(spark):
     assert [found[i][0] for i in range(3)] == [texts[0], "Another | start. Another end.\nLast line", texts[2]]
     [(number, start, end)] = found[1][1]
     assert number == 0 and texts[1][start:end].strip() == passage.upper()
+
+
+def test_repeated_single_lines(spark):
+    notice = "Released under the terms of the town library."
+    texts = [f"First\n{notice}", f"{notice}\nSecond", f"Third. {notice} Fourth.\n{notice}\n{notice}"]
+    found = {r.doc_id: (r.text, len(r.removed)) for r in without_repeated_passages(docs_of(spark, texts)).collect()}
+    # A single sentence within a longer line is no passage.
+    assert found == {0: (texts[0], 0), 1: ("Second", 1), 2: (f"Third. {notice} Fourth.", 2)}
