@@ -21,12 +21,14 @@ from ledgerwise.llm.mapping import with_text_columns
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|math|iframe|object|select|textarea|button|head)\b.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|textarea)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?>[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<(/?)([a-z][^\s/>]*)([^>]*)>"
     r"|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
+#: Elements without text of the page. What stands in a head besides these has no text.
+_SKIPPED = frozenset("noscript template svg math iframe object select button title".split())
 _ROLE = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 _AWAY = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|cookies?|disqus|footer|masthead"
@@ -38,7 +40,7 @@ _OUTSIDE = frozenset("nav footer aside form menu dialog".split())
 _CONTAINERS = frozenset("article aside body details dialog div footer form header html main menu nav ol section table ul".split())
 _BLOCKS = _CONTAINERS | frozenset(
     "address blockquote caption center dd dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr legend li option p pre"
-    " summary tbody td tfoot th thead title tr".split()
+    " summary tbody td tfoot th thead tr".split()
 )
 
 #: Frequent short words of English, French, German and Spanish.
@@ -60,6 +62,28 @@ class Block:
     label: bool | None = None
 
 
+def _tag(token: re.Match) -> tuple[str, str, str]:
+    """(slash of an end tag, name, attributes); the name is empty for comments and scripts."""
+    closing, name, rest = token.group(2, 3, 4) if token.group(3) else token.group(5, 6, 7)
+    return closing or "", (name or "").lower(), rest or ""
+
+
+def skipped_ends(html: str) -> dict[int, int]:
+    """Where each skipped element ends, by its start; those that are never closed are left out."""
+    ends: dict[int, int] = {}
+    opened: dict[str, list[int]] = {name: [] for name in _SKIPPED}
+    for token in _TOKEN.finditer(html):
+        closing, name, rest = _tag(token)
+        if name not in _SKIPPED:
+            continue
+        if not closing:
+            if not (name in ("svg", "math") and rest.endswith("/")):
+                opened[name].append(token.start())
+        elif opened[name]:
+            ends[opened[name].pop()] = token.end()
+    return ends
+
+
 def blocks_of(html: str) -> list[Block]:
     """The page's text blocks; ``label`` is False where the markup says that they are no main text."""
     blocks: list[Block] = []
@@ -77,17 +101,14 @@ def blocks_of(html: str) -> list[Block]:
         linked.clear()
         aside = False
 
-    at = 0
-    for token in _TOKEN.finditer(html):
+    at, ends = 0, skipped_ends(html)
+    while token := _TOKEN.search(html, at):
         if at < token.start():
             parts.append(html[at : token.start()])
             if in_link:
                 linked.append(parts[-1])
-        at = token.end()
-        closing, name, rest = token.group(2, 3, 4) if token.group(3) else token.group(5, 6, 7)
-        if not name:
-            continue
-        name = name.lower()
+        at = ends.get(token.start(), token.end())
+        closing, name, rest = _tag(token)
         if name == "a":
             in_link = not closing
         elif name == "br":

@@ -210,6 +210,13 @@ def test_main_text(spark):
     assert main_text(None) == main_text("") == ""
 
 
+def test_main_text_around_unclosed_elements():
+    story = "<p>This is what the town has to say about the river.</p>"
+    for before in ("<head><title>No</title><body>", "<button>", "<svg/>", "<svg-icon></svg-icon>", "<select><select><option>No</select>"):
+        assert main_text(f"{before}<article>{story}</article><button>No</button><svg><title>No</title></svg>").endswith("the river."), before
+    assert main_text(f"<article>{story}<script>var x = '<p>No'") == "This is what the town has to say about the river."
+
+
 def test_benchmark_passages(spark):
     items = [prose(1000 + i, 25) for i in range(5)] + ["two words", "", None]
     benchmark = spark.createDataFrame([(i, t) for i, t in enumerate(items)], "item_id long, text string")
