@@ -1,8 +1,9 @@
 """Main text of web pages: block rules in two passes.
 
 A page becomes a list of text blocks. The first pass decides the clear cases:
-markup that names its role (``nav``, ``footer``, ``article``, ``class="ad"``),
-many links, and otherwise the length of a block and its share of stop words.
+elements such as ``nav`` and ``footer``, many links, and the length of a block
+and its share of stop words. Weaker signs (``article``, ``class="ad"``) decide
+where these don't.
 The second pass gives each short, undecided block the label of its nearest
 decided neighbours.
 """
@@ -30,12 +31,14 @@ _TOKEN = re.compile(
 #: Elements without text of the page. What stands in a head besides these has no text.
 _SKIPPED = frozenset("noscript template svg math iframe object select button title".split())
 _ROLE = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
-_AWAY = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|cookies?|disqus|footer|masthead"
-    r"|menu|modal|nav\w*|newsletter|notices?|popup|promo\w*|related|replies|search|share|sharing|sidebar|social"
-    r"|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])",
-    re.IGNORECASE,
+_WORD = (
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|cookies?|disqus|footer|masthead|menu|modal"
+    r"|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|replies|search|share|sharing|sidebar|social|sponsor\w*"
+    r"|subscribe|toolbar|widget)"
 )
+_PLAIN = r"(?:area|bar|bottom|box|container|inner|left|links|list|main|outer|page|posts|right|section|site|top|wrap|wrapper)"
+#: Whole names made of such words, as in ``site-footer``, but not ``no-sidebar`` or ``widget-text-editor``.
+_AWAY = re.compile(rf"(?<!\S)(?:{_PLAIN}[_-]+)*{_WORD}(?:[_-]+(?:{_WORD}|{_PLAIN}))*(?!\S)", re.IGNORECASE)
 _OUTSIDE = frozenset("nav footer aside form menu dialog".split())
 _CONTAINERS = frozenset("article aside body details dialog div footer form header html main menu nav ol section table ul".split())
 _BLOCKS = _CONTAINERS | frozenset(
@@ -54,11 +57,16 @@ STOP_WORDS = frozenset(
 
 @dataclass
 class Block:
-    """``label``: True for main text, False for the rest, None while undecided."""
+    """``label``: True for main text, False for the rest, None while undecided.
+
+    ``named`` numbers the innermost element around the block whose class, id or
+    role speaks against main text; it is 0 if there is none.
+    """
 
     text: str
     linked: int
     inside: bool
+    named: int = 0
     label: bool | None = None
 
 
@@ -89,17 +97,18 @@ def blocks_of(html: str) -> list[Block]:
     blocks: list[Block] = []
     parts: list[str] = []
     linked: list[str] = []
-    open_tags: list[tuple[str, bool, bool]] = []  # name, away from the main text, inside of it
-    away = inside = in_link = aside = False
+    open_tags: list[tuple[str, bool, bool, int]] = []  # name, away from the main text, inside of it, named
+    away = inside = in_link = False
+    named = own = names = 0
 
     def close_block() -> None:
-        nonlocal aside
+        nonlocal own
         if text := " ".join(unescape("".join(parts)).split()):
             links = " ".join(unescape("".join(linked)).split())
-            blocks.append(Block(text, len(links), inside, False if away or aside else None))
+            blocks.append(Block(text, len(links), inside, own or named, False if away else None))
         parts.clear()
         linked.clear()
-        aside = False
+        own = 0
 
     at, ends = 0, skipped_ends(html)
     while token := _TOKEN.search(html, at):
@@ -116,17 +125,20 @@ def blocks_of(html: str) -> list[Block]:
         elif name in _BLOCKS:
             close_block()
             in_link = False
-            named = not closing and any(_AWAY.search(m[1].strip("\"'")) for m in _ROLE.finditer(rest))
+            against = not closing and any(_AWAY.search(m[1].strip("\"'")) for m in _ROLE.finditer(rest))
+            names += against
             if name not in _CONTAINERS:
-                aside = named
+                own = names if against else 0
             elif not closing:
-                open_tags.append((name, away, inside))
+                open_tags.append((name, away, inside, named))
                 inside = inside or name in ("article", "main")
-                away = away or name in _OUTSIDE or (named and name not in ("body", "html", "article", "main"))
+                away = away or name in _OUTSIDE
+                if against and name not in ("body", "html", "article", "main"):
+                    named = names
                 away = away or (name == "header" and not inside)
-            elif any(tag == name for tag, _, _ in open_tags):
+            elif any(tag == name for tag, *_ in open_tags):
                 while open_tags:
-                    tag, away, inside = open_tags.pop()
+                    tag, away, inside, named = open_tags.pop()
                     if tag == name:
                         break
     parts.append(html[at:])
@@ -137,26 +149,36 @@ def blocks_of(html: str) -> list[Block]:
 def classify(blocks: list[Block], short: int = 70, stop_share: float = 0.3, link_share: float = 0.4) -> list[Block]:
     """Decide every block's label.
 
-    First pass: no main text where links make up ``link_share`` of a block, or
-    where it stands outside of an ``article`` or ``main`` that the page has;
-    main text inside of those, or if a block of at least ``short`` characters
-    has ``stop_share`` stop words; a long block with fewer than a third of
-    that share is none. Second pass: what is still undecided follows its
-    nearest decided neighbours; where they differ or are missing, it is no
-    main text.
+    First pass: no main text where links make up ``link_share`` of a block;
+    main text if a block of at least ``short`` characters has ``stop_share``
+    stop words, or one of twice that length if its element's name speaks
+    against it. Such a block also clears the rest of that element. Outside of
+    ``article`` and ``main``, a long block with fewer than a third of that
+    share is none. What is still undecided is no main text if a name speaks
+    against it, and is main text inside of ``article`` and ``main``. Second
+    pass: the rest follows its nearest decided neighbours; where they differ
+    or are missing, it is no main text.
     """
+    cleared = {0}
     marked = any(b.inside and b.label is None for b in blocks)
     for b in blocks:
         if b.label is not None:
             continue
         if b.linked >= link_share * len(b.text):
             b.label = False
-        elif marked:
-            b.label = b.inside
-        elif len(b.text) >= short:
+        elif marked and not b.inside:
+            b.label = False
+        elif len(b.text) >= (2 * short if b.named else short):
             words = [w.strip(".,;:!?\"'()").lower() for w in b.text.split()]
             share = sum(w in STOP_WORDS for w in words) / len(words)
-            b.label = True if share >= stop_share else False if share < stop_share / 3 else None
+            if share >= stop_share:
+                b.label = True
+                cleared.add(b.named)
+            elif share < stop_share / 3 and not b.inside:
+                b.label = False
+    for b in blocks:
+        if b.label is None:
+            b.label = False if b.named not in cleared else True if b.inside else None
     before: list[bool | None] = []
     last = None
     for b in blocks:

@@ -210,6 +210,14 @@ def test_main_text(spark):
     assert main_text(None) == main_text("") == ""
 
 
+def test_main_text_in_elements_with_misleading_names():
+    story = "This is what the town has to say about the river and its old walls, and it is not all that was said. " * 2
+    want = f"Title\n{story.strip()}"
+    for name in ("elementor-widget-text-editor", "site no-sidebar", "widget"):
+        assert main_text(f'<div class="{name}"><article><h1>Title</h1><p>{story}</p></article></div>') == want
+    assert main_text(f'<article><h1>Title</h1><p>{story}</p><div class="site-footer">Call us</div></article>') == want
+
+
 def test_main_text_around_unclosed_elements():
     story = "<p>This is what the town has to say about the river.</p>"
     for before in ("<head><title>No</title><body>", "<button>", "<svg/>", "<svg-icon></svg-icon>", "<select><select><option>No</select>"):
