@@ -160,14 +160,11 @@ def classify(blocks: list[Block], short: int = 70, stop_share: float = 0.3, link
     or are missing, it is no main text.
     """
     cleared = {0}
-    marked = any(b.inside and b.label is None for b in blocks)
     for b in blocks:
         if b.label is not None:
             continue
         if b.linked >= link_share * len(b.text):
             b.label = False
-        elif marked and not b.inside:
-            b.label = False
         elif len(b.text) >= (2 * short if b.named else short):
             words = [w.strip(".,;:!?\"'()").lower() for w in b.text.split()]
             share = sum(w in STOP_WORDS for w in words) / len(words)

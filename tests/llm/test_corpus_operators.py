@@ -218,6 +218,13 @@ def test_main_text_in_elements_with_misleading_names():
     assert main_text(f'<article><h1>Title</h1><p>{story}</p><div class="site-footer">Call us</div></article>') == want
 
 
+def test_main_text_outside_of_an_article_element():
+    story = "This is what the town has to say about the river and its old walls, and it is not all that was said."
+    page = f"<div><p>{story}</p><p>Short.</p><p>{story}</p></div><article><a href=x>More about the town</a></article>"
+    assert main_text(page) == f"{story}\nShort.\n{story}"
+    assert main_text(page.replace("<a href=x>More", "Read <b>more</b>").replace("</a>", "")).startswith(f"{story}\nShort.\n{story}")
+
+
 def test_main_text_around_unclosed_elements():
     story = "<p>This is what the town has to say about the river.</p>"
     for before in ("<head><title>No</title><body>", "<button>", "<svg/>", "<svg-icon></svg-icon>", "<select><select><option>No</select>"):
