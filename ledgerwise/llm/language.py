@@ -67,7 +67,8 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the rows whose label is not null.
 
-    At most about ``max_rows`` of them are used, chosen by a hash of ``key``;
+    At most about ``max_rows`` of each language are used, chosen by a hash of
+    ``key``, so that rare languages count too; one without any letter is left out;
     n-grams are counted by the tasks and summed by Spark, so that only one row
     per language and bucket reaches the driver. Without any labelled row the
     model has no labels, and every text is undetermined.
@@ -79,7 +80,8 @@ def fit_language_model(
     labels, sizes = [r[0] for r in counted], np.array([r[1] for r in counted], float)
     if not labels:
         return LanguageModel([], np.zeros((1 << bits, 0), np.float32), np.zeros(0))
-    share = min(1.0, max_rows / sizes.sum())
+    limits = (np.minimum(1.0, max_rows / sizes) * (1 << 30)).astype(int).tolist()
+    limit = F.create_map(*(F.lit(x) for pair in zip(labels, limits, strict=True) for x in pair))[F.col("label")]
     width = 1 << bits
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,7 +96,7 @@ def fit_language_model(
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(found[used])], ["cell", "n"])
 
     sums = (
-        rows.filter((F.pmod("pick", F.lit(1 << 30)) < int(share * (1 << 30))))
+        rows.filter(F.pmod("pick", F.lit(1 << 30)) < limit)
         .select("text", "label")
         .mapInArrow(count, "cell long, n long")
         .groupBy("cell")
@@ -103,7 +105,9 @@ def fit_language_model(
     )
     counts = np.zeros(len(labels) * width)
     counts[sums["cell"].to_numpy(np.int64)] = sums["n"].to_numpy()
-    counts = counts.reshape(len(labels), width) + 0.5
+    counts = counts.reshape(len(labels), width)
+    known = counts.any(1)
+    labels, sizes, counts = [x for x, k in zip(labels, known, strict=True) if k], sizes[known], counts[known] + 0.5
     weights = np.log(counts / counts.sum(1, keepdims=True))
     return LanguageModel(labels, np.ascontiguousarray(weights.T, np.float32), np.log(sizes / sizes.sum()))
 

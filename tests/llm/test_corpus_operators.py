@@ -133,6 +133,16 @@ def test_language_and_quality(spark):
     assert {r.score for r in score_quality(test, nothing).collect()} == {0.5}
 
 
+def test_rare_languages(spark):
+    rows = [(prose(i, 40), "en") for i in range(400)] + [(prose(i, 40, FRENCH), "fr") for i in range(3)] + [("123", "xx")]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string")
+    model = fit_language_model(docs, max_rows=20)
+    assert model.labels == ["en", "fr"]
+    test = spark.createDataFrame([(0, prose(900, 30, FRENCH)), (1, prose(901, 30)), (2, "река течёт вдоль старых стен")], "doc_id long, text string")
+    found = {r.doc_id: r.lang_pred for r in predict_language(test, model).collect()}
+    assert (found[0], found[1]) == ("fr", "en") and found[2] != "xx"
+
+
 def test_byte_bpe_like_the_library(spark, texts):
     import tiktoken
 
