@@ -9,6 +9,7 @@ not met yet go to an encoder.
 
 from __future__ import annotations
 
+import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
@@ -16,7 +17,7 @@ from functools import cache
 import numpy as np
 import regex
 
-from ledgerwise.llm.text_arrays import CHUNK_CHARS, chunks_of, code_points, gathered, span_hashes
+from ledgerwise.llm.text_arrays import CHUNK_CHARS, CUT, chunks_of, code_points, gathered, span_hashes
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 #: Letters after an apostrophe that form a pre-token with it.
@@ -60,6 +61,8 @@ def split_points(codes: np.ndarray, breaks: np.ndarray) -> np.ndarray:
     return np.flatnonzero(start)
 
 
+EncodeNew = Callable[[list[str], np.ndarray], Iterable[Iterable[int]]]
+Split = Callable[[np.ndarray, np.ndarray], np.ndarray]
 _shared: dict[str, "PretokenEncoder"] = {}
 
 
@@ -68,21 +71,23 @@ class PretokenEncoder:
 
     ``encode_new`` gets different pre-tokens and their hashes and returns the
     ids of each. They are remembered, up to ``capacity`` pre-tokens at a time.
+    ``split`` tells where pre-tokens start, ``cut`` where long texts may be cut.
     """
 
     def __init__(
-        self, encode_new: Callable[[list[str], np.ndarray], Iterable[Iterable[int]]], capacity: int = 800_000
+        self, encode_new: EncodeNew, split: Split = split_points, cut: re.Pattern = CUT, capacity: int = 800_000
     ):
         self._encode_new = encode_new
+        self._split, self._cut = split, cut
         self._capacity = capacity
         self._forget()
 
     @classmethod
-    def shared(cls, key: str, encode_new: Callable[[list[str], np.ndarray], Iterable[Iterable[int]]]) -> "PretokenEncoder":
+    def shared(cls, key: str, encode_new: EncodeNew, split: Split = split_points, cut: re.Pattern = CUT) -> "PretokenEncoder":
         """This process's encoder for the vocabulary ``key``, so that a worker's next task knows its pre-tokens."""
         if key not in _shared:
             _shared.clear()
-            _shared[key] = cls(encode_new)
+            _shared[key] = cls(encode_new, split, cut)
         return _shared[key]
 
     def _forget(self) -> None:
@@ -105,9 +110,9 @@ class PretokenEncoder:
 
     def __call__(self, texts: Iterable[str | None]) -> Iterator[tuple[int, np.ndarray]]:
         """(row number, ids) of consecutive parts of the texts; each row comes at least once."""
-        for rows, pieces in chunks_of(texts, 2 * CHUNK_CHARS):
+        for rows, pieces in chunks_of(texts, 2 * CHUNK_CHARS, self._cut):
             codes, breaks = code_points(pieces)
-            starts = split_points(codes, breaks)
+            starts = self._split(codes, breaks)
             ends = np.append(starts[1:], len(codes))[: len(starts)]
             hashes, first, which = np.unique(
                 span_hashes(codes, starts, ends), return_index=True, return_inverse=True

@@ -13,13 +13,16 @@ from ledgerwise.llm.exact_dedup import duplicate_groups
 from ledgerwise.llm.jaccard_join import similar_groups
 from ledgerwise.llm.language import fit_language_model, predict_language
 from ledgerwise.llm.main_text import extract_main_text
+from ledgerwise.llm.piece_bpe import PieceBpe, piece_digests
 from ledgerwise.llm.quality import fit_quality_model, score_quality
+from ledgerwise.llm.ranked_search import search
 from ledgerwise.llm.repeated_lines import without_repeated_passages
 from ledgerwise.llm.token_files import read_token_files, write_token_files
 from ledgerwise.llm.url_rules import Rule, judge_urls
 from ledgerwise.session import ensure_checkpoint_dir, work_folder
 
 BYTE_BPE = "byte_bpe_50k"
+PIECE_BPE = "piece_bpe_32k.model"
 END_TOKEN = 2
 URL_RULES = (
     Rule("allow", "com"),
@@ -112,3 +115,14 @@ def benchmark_hits(spark: SparkSession, path: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def piece_bpe_round_trip(spark: SparkSession, path: str) -> DataFrame:
+    """Encode and decode every document with a SentencePiece model, with digests of its ids and of the decoded text."""
+    bpe = PieceBpe.from_file(tokenizer_file(PIECE_BPE))
+    return piece_digests(table(spark, path, "documents"), bpe, keep=["doc_id"])
+
+
+def benchmark_neighbours(spark: SparkSession, path: str) -> DataFrame:
+    """The documents that have most in common with each benchmark item, to see what a model may have learned it from."""
+    return search(table(spark, path, "documents"), table(spark, path, "benchmark"))

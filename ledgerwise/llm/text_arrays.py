@@ -14,9 +14,11 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 CHUNK_CHARS = 1 << 19
-_CUT = re.compile(r"(?<=[^\s\x1c-\x1f\x85])[ \t\n\r]")
+LONG_SPAN = 512
+CUT = re.compile(r"(?<=[^\s\x1c-\x1f\x85])[ \t\n\r]")
 _BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2**64
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _powers = {_BASE: np.ones(1, np.uint64), _BASE_INVERSE: np.ones(1, np.uint64)}
@@ -28,24 +30,24 @@ def rows_of(column: pa.Array | pa.ChunkedArray, size: int = 512) -> Iterator[str
         yield from column.slice(at, size).to_pylist()
 
 
-def pieces_of(text: str, limit: int = CHUNK_CHARS) -> Iterator[str]:
-    """``text`` in consecutive pieces that start at white space (the first one excepted)."""
+def pieces_of(text: str, limit: int = CHUNK_CHARS, cut: re.Pattern = CUT) -> Iterator[str]:
+    """``text`` in consecutive pieces that start where ``cut`` matches (the first one excepted)."""
     at = 0
-    while len(text) - at > limit and (cut := _CUT.search(text, at + limit)):
-        yield text[at : cut.start()]
-        at = cut.start()
+    while len(text) - at > limit and (found := cut.search(text, at + limit)):
+        yield text[at : found.start()]
+        at = found.start()
     yield text[at:] if at else text
 
 
 def chunks_of(
-    texts: Iterable[str | None], limit: int = CHUNK_CHARS
+    texts: Iterable[str | None], limit: int = CHUNK_CHARS, cut: re.Pattern = CUT
 ) -> Iterator[tuple[np.ndarray, list[str]]]:
     """(row numbers, pieces) of about ``limit`` characters; a null text is an empty one."""
     rows: list[int] = []
     pieces: list[str] = []
     size = 0
     for row, text in enumerate(texts):
-        for piece in pieces_of(text or "", limit):
+        for piece in pieces_of(text or "", limit, cut):
             rows.append(row)
             pieces.append(piece)
             size += len(piece)
@@ -93,10 +95,17 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of code points, the same wherever the span stands."""
+    """A 64-bit hash of each span of code points, the same wherever the span stands.
+
+    A polynomial modulo 2**64 can't tell some regular texts of 1,024 letters
+    apart, so long spans are hashed by their bytes.
+    """
     total = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum((codes + np.uint64(1)) * powers(_BASE, len(codes)), out=total[1:])
-    return mixed((total[ends] - total[starts]) * powers(_BASE_INVERSE, len(codes) + 1)[starts])
+    hashes = mixed((total[ends] - total[starts]) * powers(_BASE_INVERSE, len(codes) + 1)[starts])
+    for i in np.flatnonzero(ends - starts >= LONG_SPAN).tolist():
+        hashes[i] = xxhash.xxh3_64_intdigest(codes[starts[i] : ends[i]].astype("<u4").tobytes())
+    return hashes
 
 
 def sequence_hashes(items: np.ndarray, length: int) -> np.ndarray:
