@@ -5,27 +5,12 @@ after the other in ``request_id`` order, against the accounts snapshot.
 
 Rules 1-7 (invalid input, amount, same account, unknown accounts, inactive
 accounts) depend only on the snapshot. Funds depend on order: a rejection
-frees nothing and a credit can fund a later debit. Instead of replaying the
-batch serially, settlement runs in rounds over the requests still
-undecided. For each debit, with running sums per account over strictly
-earlier requests::
-
-    low  = opening + accepted credits - accepted debits - undecided debits
-    high = opening + accepted credits - accepted debits + undecided credits
-
-the request is accepted if ``low >= amount``, rejected if ``high < amount``,
-and otherwise stays undecided. The earliest undecided request always has
-``low == high``, so every round decides at least one request; in practice a
-handful of rounds settle the whole batch. A round carries open requests only:
-what was accepted in the round before is added to the sums they hold. Running sums use
-``operators.scan.running_sums``, which splits a busy account over many tasks,
-and every round is checkpointed to cut the lineage.
+frees nothing and a credit can fund a later debit. ``plans.settlement``
+decides those without replaying the whole batch in one task.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,7 +19,7 @@ from ledgerwise.functions.ledger import distinct_by
 from ledgerwise.functions.text import money_text, norm
 from ledgerwise.operators.asof import as_of
 from ledgerwise.operators.ranking import row_numbers
-from ledgerwise.operators.scan import running_sums
+from ledgerwise.plans import settlement
 from ledgerwise.plans.appends import with_defaults
 from ledgerwise.sources import writers
 from ledgerwise.sources.loader import Bank
@@ -44,7 +29,6 @@ from ledgerwise.operators.lineage import pin
 AMOUNT = T.DecimalType(15, 2)
 BALANCE = T.DecimalType(20, 2)
 SUCCESS = "Virement effectué avec succès"
-ROUNDS_APART = 32  # results of so many settlement rounds are kept apart before they are written as one
 
 # (code, reason) of the rules, in the order they are tested.
 RULES = (
@@ -131,75 +115,6 @@ def validate_transfers(bank: Bank, requests: DataFrame | None = None) -> DataFra
     )
 
 
-def _legs(state: DataFrame) -> DataFrame:
-    """Two legs per request: the debit on the source, the credit on the destination."""
-    return state.select(
-        "request_id",
-        F.inline(
-            F.array(
-                F.struct(
-                    F.col("source_id").alias("account_id"),
-                    F.col("dest_id").alias("other_id"),
-                    F.lit(True).alias("is_debit"),
-                    F.col("cents"),
-                    F.col("state"),
-                    F.col("open_cents"),
-                    F.col("net_cents"),
-                ),
-                F.struct(
-                    F.col("dest_id").alias("account_id"),
-                    F.col("source_id").alias("other_id"),
-                    F.lit(False).alias("is_debit"),
-                    F.col("cents"),
-                    F.col("state"),
-                    F.lit(0).cast("bigint").alias("open_cents"),
-                    F.lit(0).cast("bigint").alias("net_cents"),
-                ),
-            )
-        ),
-    )
-
-
-def _decide_round(state: DataFrame) -> DataFrame:
-    """One settlement round: the open requests of ``state``, each decided if the bounds allow.
-
-    ``state`` also has what the round before accepted. Those amounts move into
-    ``net_cents``, the sum of accepted transfers before a request on its
-    source account, so they needn't be carried any further.
-    """
-    open_accounts = state.filter(F.col("state") == "U").select(F.col("source_id").alias("account_id")).distinct()
-    legs = _legs(state).join(open_accounts, "account_id", "left_semi")
-    legs = legs.select(
-        "*",
-        F.when((F.col("state") == "A") & ~F.col("is_debit"), F.col("cents"))
-        .when((F.col("state") == "A") & F.col("is_debit"), -F.col("cents"))
-        .otherwise(F.lit(0))
-        .cast("bigint")
-        .alias("v_net"),
-        F.when((F.col("state") == "U") & F.col("is_debit"), F.col("cents")).otherwise(F.lit(0)).cast("bigint").alias("v_udeb"),
-        F.when((F.col("state") == "U") & ~F.col("is_debit"), F.col("cents")).otherwise(F.lit(0)).cast("bigint").alias("v_ucred"),
-    )
-    sums = running_sums(
-        legs,
-        "account_id",
-        ["request_id"],
-        ["v_net", "v_udeb", "v_ucred"],
-        ["net_before", "udeb_before", "ucred_before"],
-    )
-    net = F.col("net_cents") + F.col("net_before")
-    low = F.col("open_cents") + net - F.col("udeb_before")
-    high = F.col("open_cents") + net + F.col("ucred_before")
-    return sums.filter(F.col("is_debit") & (F.col("state") == "U")).select(
-        "request_id",
-        F.col("account_id").alias("source_id"),
-        F.col("other_id").alias("dest_id"),
-        "cents",
-        "open_cents",
-        net.alias("net_cents"),
-        F.when(low >= F.col("cents"), F.lit("A")).when(high < F.col("cents"), F.lit("R")).otherwise(F.lit("U")).alias("state"),
-    )
-
-
 def settle_transfers(bank: Bank, requests: DataFrame | None = None, changes: DataFrame | None = None) -> DataFrame:
     """Decide a batch as if executed one by one in request_id order.
 
@@ -210,36 +125,18 @@ def settle_transfers(bank: Bank, requests: DataFrame | None = None, changes: Dat
     r = requests_with_accounts(bank, requests, changes)
     code, reason = _static_failure(snapshot_funds=False)
     judged = r.withColumn("_code", code).withColumn("_reason", reason)
-    state = pin(
-        judged.filter(F.col("_reason").isNull())
-        .select(
-            "request_id",
-            "source_id",
-            "dest_id",
-            _cents(F.col("amount")).alias("cents"),
-            _cents(F.col("source_balance")).alias("open_cents"),
-            F.lit(0).cast("bigint").alias("net_cents"),
-            F.lit("U").alias("state"),
-        )
-    )
-    # Each round decides the earliest open request at least, so this ends.
-    done = [state.filter(F.col("state") != "U")]
-    while state.filter(F.col("state") == "U").limit(1).count():
-        judged_now = pin(_decide_round(state))
-        done.append(judged_now.filter(F.col("state") != "U"))
-        if len(done) > ROUNDS_APART:
-            done = [pin(reduce(DataFrame.unionByName, done))]
-        state = judged_now.filter(F.col("state") != "R")
-    settled = reduce(DataFrame.unionByName, done)
-    accepted_legs = _legs(settled.filter(F.col("state") == "A")).withColumn(
-        "v", F.when(F.col("is_debit"), -F.col("cents")).otherwise(F.col("cents"))
-    )
-    after = (
-        running_sums(accepted_legs, "account_id", ["request_id"], ["v"], ["net_incl"], inclusive=True)
-        .filter(F.col("is_debit"))
-        .select("request_id", (F.col("open_cents") + F.col("net_incl")).alias("after_cents"))
+    payable = judged.filter(F.col("_reason").isNull()).select(
+        "request_id",
+        "source_id",
+        "dest_id",
+        _cents(F.col("amount")).alias("cents"),
+        _cents(F.col("source_balance")).alias("open_cents"),
+        F.lit("U").alias("state"),
+        F.lit(None).cast("bigint").alias("after_cents"),
     )
-    decided = settled.select("request_id", "state").join(after, "request_id", "left")
+    numbered = row_numbers(payable, [F.col("request_id").asc()], out="place")
+    blocks = numbered.withColumn("block", F.floor((F.col("place") - 1) / settlement.BLOCK)).drop("place")
+    decided = settlement.decided(blocks).select("request_id", "state", "after_cents")
     out = judged.join(decided, "request_id", "left")
     accepted = F.col("state") == "A"
     # One row per request, read by every later step: pin it once.

@@ -1,11 +1,13 @@
 """Transfer validation and settlement: a documented scenario and serial replay."""
 
+import random
 from decimal import Decimal
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from bankdata import account, customer, make_bank, request
+from ledgerwise.plans import settlement
 from ledgerwise.plans import transfers as TR
 
 OPENING = [3254.80, 8900.00, 1520.30, 15000.00, 780.50]
@@ -129,17 +131,43 @@ def test_settlement_equals_serial_replay(spark, reqs, opening):
     assert all(v >= 0 for v in after.values())
 
 
-def test_chain_of_transfers_that_fund_each_other(spark, monkeypatch):
-    # Each request waits for the one before it, so each takes a round of its own.
-    monkeypatch.setattr(TR, "ROUNDS_APART", 2)
+def chained(spark, n):
+    """Each transfer passes on what the one before it brought; a last one finds the first account empty."""
+    return make_bank(
+        spark,
+        accounts=[account(i, 100 if i == 1 else 0) for i in range(1, n + 2)],
+        customers=[customer(1)],
+        transfer_requests=[request(i, i, i + 1, Decimal(100)) for i in range(1, n + 1)] + [request(n + 1, 1, 2, Decimal(1))],
+    )
+
+
+def test_long_chain_settles_in_few_rounds(spark, monkeypatch):
+    rounds = []
+    bounds = settlement._bounds
+    monkeypatch.setattr(settlement, "_bounds", lambda orders: rounds.append(1) or bounds(orders))
+    for block, most in ((settlement.BLOCK, 1), (250, 5)):
+        rounds.clear()
+        monkeypatch.setattr(settlement, "BLOCK", block)
+        got = {r["request_id"]: (r["accepted"], r["solde_source_apres"]) for r in TR.settle_transfers(chained(spark, 1000)).collect()}
+        assert got == {i: (True, Decimal(0)) for i in range(1, 1001)} | {1001: (False, None)}
+        assert len(rounds) <= most
+
+
+def test_small_blocks_equal_serial_replay(spark, monkeypatch):
+    monkeypatch.setattr(settlement, "BLOCK", 7)
+    rng = random.Random(4)
+    opening = {i: Decimal(rng.choice([0, 0, 50, 300])) for i in range(1, 9)} | {9: Decimal(-20)}
+    reqs = [(i, rng.randint(1, 9), rng.randint(1, 9), Decimal(rng.randint(1, 200))) for i in range(1, 200)]
     bank = make_bank(
         spark,
-        accounts=[account(i, 100 if i == 1 else 0) for i in range(1, 8)],
-        customers=[customer(i) for i in range(1, 8)],
-        transfer_requests=[request(i, i, i + 1, Decimal(100)) for i in range(1, 7)] + [request(7, 1, 2, Decimal(1))],
+        accounts=[account(i, a) for i, a in opening.items()],
+        customers=[customer(1)],
+        transfer_requests=[request(*r) for r in reqs],
     )
-    got = {r["request_id"]: (r["accepted"], r["solde_source_apres"]) for r in TR.settle_transfers(bank).collect()}
-    assert got == {i: (True, Decimal(0)) for i in range(1, 7)} | {7: (False, None)}
+    settled = TR.settle_transfers(bank)
+    want, final = serial_replay(opening, reqs)
+    assert {r["request_id"]: r["reason"] or "accepted" for r in settled.collect()} == want
+    assert {r["id"]: r["amount_after"] for r in TR.apply_balance_changes(bank, settled).collect()} == final
 
 
 def test_validate_uses_snapshot_only(spark):
