@@ -168,11 +168,16 @@ def accepted_transfers(settled: DataFrame, bank: Bank, requests: DataFrame | Non
     numbered = row_numbers(
         acc.join(reqs, "request_id", "inner"), [F.col("request_id").asc()], out="k"
     )
-    return numbered.select(
+    return with_posting_ids(numbered, F.col("k"), max_tx, max_audit)
+
+
+def with_posting_ids(accepted: DataFrame, k: Column, max_tx: int, max_audit: int) -> DataFrame:
+    """Add the ids of the two ledger legs and the audit row of transfer ``k``, after those that exist."""
+    return accepted.select(
         "*",
-        (F.lit(max_tx) + 2 * F.col("k") - 1).cast("bigint").alias("debit_id"),
-        (F.lit(max_tx) + 2 * F.col("k")).cast("bigint").alias("credit_id"),
-        (F.lit(max_audit) + F.col("k")).cast("bigint").alias("audit_id"),
+        (F.lit(max_tx) + 2 * k - 1).cast("bigint").alias("debit_id"),
+        (F.lit(max_tx) + 2 * k).cast("bigint").alias("credit_id"),
+        (F.lit(max_audit) + k).cast("bigint").alias("audit_id"),
     )
 
 

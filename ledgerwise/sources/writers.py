@@ -44,13 +44,31 @@ def new_version(root: str) -> str:
     return os.path.join(root, VERSIONS, f"{stamp}-{uuid.uuid4().hex[:8]}")
 
 
-def publish(spark: SparkSession, version: str) -> None:
-    """Mark a version complete; only complete versions are ever read."""
+def publish(spark: SparkSession, version: str, note: str = "") -> None:
+    """Mark a version complete; only complete versions are ever read. The marker can hold a short note."""
     fs, p = _fs(spark, os.path.join(version, COMPLETE))
     out = fs.create(p, False)
+    out.write(bytearray(note, "utf-8"))
     out.close()
 
 
+def published_note(spark: SparkSession, version: str) -> str:
+    """The note in a version's marker."""
+    fs, p = _fs(spark, os.path.join(version, COMPLETE))
+    size = fs.getFileStatus(p).getLen()
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readNBytes(size)).decode()
+    finally:
+        stream.close()
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders directly under ``path``; none if it doesn't exist."""
+    fs, p = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()] if fs.exists(p) else []
+
+
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """The newest complete version under ``root``, or None."""
     fs, p = _fs(spark, os.path.join(root, VERSIONS))

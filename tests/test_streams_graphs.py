@@ -26,13 +26,17 @@ def same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_stream_ingest_bursts_and_totals_equal_batch(spark):
+def test_stream_ingest_bursts_and_totals_equal_batch(spark, monkeypatch):
+    monkeypatch.setattr(S, "MERGED_DELTAS", 2)
     bank = load_bank(spark, data_dir("odd"))
     src, root = staged(spark, "transactions")
     S.transaction_ingest(spark, src, root, files_per_batch=1)
     S.daily_bursts(spark, src, root, files_per_batch=1)
     S.account_daily_totals(spark, src, root, files_per_batch=1)
     assert same(S.current_bursts(spark, root), anomalies.daily_bursts(bank))
+    stored = [f for f in os.listdir(os.path.join(root, "burst_alerts")) if f.startswith("epoch=")]
+    assert len(stored) >= 4  # each batch has stored its own
+    assert same(S.burst_alerts(spark, root), anomalies.daily_bursts(bank).select("account_id", "jour", "nb_jour").distinct())
     assert same(S.current_daily_totals(spark, root), activity.account_daily_activity(bank))
     ingested = S.ingested_ledger(spark, root)
     rows = bank.transactions.distinct().withColumn("broken_rules", broken_rules(row_rules("transactions")))
