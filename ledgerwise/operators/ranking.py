@@ -13,6 +13,7 @@ The operators here keep the work distributed:
   holding it (a partial aggregate, so a value shared by a third of the rows
   costs no more than any other); its dense rank is its position among the
   distinct values of the metric.
+* ``counts_of`` ranks a few rows among all others by counting those before them.
 * ``ntile`` turns row numbers into SQL ``NTILE`` buckets (sizes differ by at
   most one, larger buckets first).
 """
@@ -160,6 +161,18 @@ def rank_columns(df: DataFrame, key: str, specs: Sequence[RankSpec]) -> DataFram
     return df.join(wide, df[key] == wide["_key"], "inner").drop("_key")
 
 
+def counts_of(df: DataFrame, conditions: Sequence[Column], at_once: int = 200) -> list[int]:
+    """How many rows of ``df`` meet each condition, many of them counted in one pass.
+
+    With conditions like "greater than this value", that ranks a few rows among
+    all others without sorting those.
+    """
+    out: list[int] = []
+    for at in range(0, len(conditions), at_once):
+        out += df.agg(*(F.count_if(c).alias(f"_{i}") for i, c in enumerate(conditions[at : at + at_once]))).first()
+    return out
+
+
 def ntile(row_number: str | Column, total: str | Column, buckets: int) -> Column:
     """SQL NTILE bucket of a 1-based row number among ``total`` rows."""
     rn = F.col(row_number) if isinstance(row_number, str) else row_number

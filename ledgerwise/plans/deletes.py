@@ -40,17 +40,18 @@ def _union(parts: list[DataFrame], schema: str, spark) -> DataFrame:
 
 def delete_restrict(bank: Bank, table: str, ids) -> DataFrame:
     """Child rows whose restrict reference forbids deleting the chosen parents."""
-    targets = _ids(bank, ids)
+    targets = pin(_ids(bank, ids))  # a plain table, so that the join can split a parent with very many rows
+    # Repeats go before the join: grouping its result would keep it from being split.
     parts = []
     for child, col in _references(table, "restrict"):
-        rows = bank.table(child).select(F.col(col).alias("parent_id"), F.col("id").cast("string").alias("child_key"))
+        rows = bank.table(child).select(F.col(col).alias("parent_id"), F.col("id").cast("string").alias("child_key")).distinct()
         parts.append(
             rows.join(targets, rows["parent_id"] == targets["_del"], "inner").select(
                 "parent_id", F.lit(child).alias("child_table"), "child_key", F.lit(col).alias("column")
             )
         )
     schema = "parent_id bigint, child_table string, child_key string, column string"
-    return _union(parts, schema, bank.spark).distinct()
+    return _union(parts, schema, bank.spark)
 
 
 def delete_cascade(bank: Bank, table: str, ids) -> DataFrame:
@@ -105,19 +106,19 @@ def _apply(bank: Bank, table: str, targets: DataFrame) -> dict[str, DataFrame]:
 def delete_rows(bank: Bank, table: str, ids, output: str | None = None) -> DataFrame:
     """Delete ``ids`` of ``table`` under all three policies, reporting every effect.
 
-    Restrict is tested first: any restricting reference refuses the whole
-    delete and the report lists the referenced ids as ``refused``. Otherwise
-    the deleted, cascaded and set-null rows are reported and a new snapshot of
-    every changed table is written to a new version folder.
+    Ids that ``table`` doesn't have are dropped first. Then restrict is tested:
+    any restricting reference refuses the whole delete and the report lists the
+    referenced ids as ``refused``. Otherwise the deleted, cascaded and set-null
+    rows are reported and a new snapshot of every changed table is written to a
+    new version folder.
     """
     spark = bank.spark
-    targets = _ids(bank, ids)
+    targets = pin(_ids(bank, ids).join(bank.table(table), F.col("_del") == F.col("id"), "left_semi"))
     blockers = delete_restrict(bank, table, targets)
     if blockers.limit(1).count() > 0:
         return blockers.select(
             F.lit(table).alias("table_name"), F.col("parent_id").cast("string").alias("key"), F.lit("refused").alias("action")
         ).distinct()
-    targets = pin(targets.join(bank.table(table), F.col("_del") == F.col("id"), "left_semi"))  # others have no effect
     deleted = (
         bank.table(table)
         .join(targets, F.col("id") == targets["_del"], "left_semi")

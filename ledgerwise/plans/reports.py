@@ -26,9 +26,10 @@ from ledgerwise.functions.ledger import (
 from ledgerwise.functions.numeric import mean_half_up, exact_mean
 from ledgerwise.functions.text import norm
 from ledgerwise.operators.lineage import pin
-from ledgerwise.operators.ranking import RankSpec, ntile, rank_columns
+from ledgerwise.operators.ranking import RankSpec, counts_of, ntile, rank_columns
 
 D25 = T.DecimalType(25, 2)
+MOST_RANKED_ALONE = 10_000
 
 
 def _completed_ledger(bank, *columns: str) -> DataFrame:
@@ -66,16 +67,21 @@ def top_customers(bank, n: int = 10) -> DataFrame:
         )
         .withColumnRenamed("customer_id", "client_id")
     )
-    ranked = rank_columns(
-        per_customer,
-        "client_id",
-        [
-            RankSpec("volume_total_eur", rank="rang"),
-            RankSpec("total_depots_eur", rank="rang_depots"),
-            RankSpec("nb_transactions", rank="rang_activite"),
-        ],
-    )
-    return ranked.filter(F.col("rang") <= n).select(
+    per_customer = pin(per_customer)
+    least = per_customer.select("volume_total_eur").orderBy(F.desc("volume_total_eur")).limit(n).collect()
+    best = per_customer.filter(F.col("volume_total_eur") >= (least[-1][0] if least else 0))
+    ranks = {"volume_total_eur": "rang", "total_depots_eur": "rang_depots", "nb_transactions": "rang_activite"}
+    rows = best.select("client_id", *ranks).limit(MOST_RANKED_ALONE + 1).collect()
+    if len(rows) > MOST_RANKED_ALONE:  # very many customers share a volume
+        ranked = rank_columns(per_customer, "client_id", [RankSpec(value, rank=rank) for value, rank in ranks.items()])
+        ranked = ranked.filter(F.col("rang") <= n)
+    else:
+        values = list({(value, row[value]) for row in rows for value in ranks})
+        greater = dict(zip(values, counts_of(per_customer, [F.col(name) > v for name, v in values]), strict=True))
+        places = [(row.client_id, *(greater[value, row[value]] + 1 for value in ranks)) for row in rows]
+        schema = "client_id bigint, rang bigint, rang_depots bigint, rang_activite bigint"
+        ranked = best.join(F.broadcast(bank.spark.createDataFrame(places, schema)), "client_id")
+    return ranked.select(
         F.col("rang").cast("int"),
         F.col("client_id").cast("bigint"),
         "client",
@@ -209,30 +215,27 @@ def account_activity_ranking(bank, limit: int = 30) -> DataFrame:
 
     Idle accounts take part in every ranking and are dropped afterwards.
     Quartiles break ties by the lower account id; dense ranks and the
-    percentile keep ties together.
+    percentile keep ties together. Whoever is more active than one of the
+    accounts kept is kept as well, so only balances are compared with all others.
     """
     population = account_types(owned_accounts(bank))
-    act = account_activity(bank, population)
-    by_balance = rank_columns(
-        act,
-        "id",
-        [
-            RankSpec("nb_transactions", rank="rk", dense="rang_activite", row_number="rn", total="n_pop"),
-            RankSpec("amount", row_number="rn_solde"),
-        ],
+    by_activity = [F.desc("nb_transactions"), F.asc("id")]
+    best = pin(account_activity(bank, population).filter("nb_transactions > 0").orderBy(*by_activity).limit(limit))
+    kept = best.select("id", "amount").collect()
+    richer = [(F.col("amount") > r.amount) | ((F.col("amount") == r.amount) & (F.col("id") < r.id)) for r in kept]
+    *richer, size = counts_of(population, [*richer, F.lit(True)])
+    places = bank.spark.createDataFrame(
+        [(r.id, n + 1, size) for r, n in zip(kept, richer)], "id bigint, rn_solde bigint, n_pop bigint"
     )
-    # Dense rank inside each account type, computed over the distinct
-    # (type, count) pairs so no task holds a whole account type.
-    by_balance = pin(by_balance)
-    pairs = by_balance.groupBy("type_nfc", "nb_transactions").agg(F.count(F.lit(1)).alias("_k"))
-    in_type = pairs.select(
-        "type_nfc",
-        "nb_transactions",
-        F.dense_rank()
-        .over(Window.partitionBy("type_nfc").orderBy(F.col("nb_transactions").desc()))
-        .alias("rang_dans_type"),
+    # These windows are over the few rows kept.
+    most = Window.orderBy(F.desc("nb_transactions"))
+    ranked = best.join(F.broadcast(places), "id").select(
+        "*",
+        F.dense_rank().over(most).alias("rang_activite"),
+        F.dense_rank().over(Window.partitionBy("type_nfc").orderBy(F.desc("nb_transactions"))).alias("rang_dans_type"),
+        F.rank().over(most).alias("rk"),
+        F.row_number().over(Window.orderBy(*by_activity)).alias("rn"),
     )
-    ranked = by_balance.join(in_type, ["type_nfc", "nb_transactions"], "inner")
     pct = F.when(
         F.col("n_pop") > 1,
         F.round(
@@ -240,26 +243,21 @@ def account_activity_ranking(bank, limit: int = 30) -> DataFrame:
             1,
         ),
     ).otherwise(F.lit(0))
-    return (
-        ranked.filter(F.col("nb_transactions") > 0)
-        .orderBy(F.col("rang_activite").asc(), F.col("id").asc())
-        .limit(limit)
-        .select(
-            F.col("id").alias("compte_id"),
-            F.col("rang_activite").cast("int"),
-            F.col("rang_dans_type").cast("int"),
-            "client",
-            "num_acc",
-            F.col("type").alias("type_compte"),
-            "statut",
-            "nb_transactions",
-            F.round("amount", 2).cast(T.DecimalType(20, 2)).alias("solde_actuel"),
-            "volume_tx",
-            "montant_moyen_tx",
-            F.concat(F.lit("Q"), ntile("rn", "n_pop", 4).cast("string")).alias("quartile_activite"),
-            F.concat(F.lit("Q"), ntile("rn_solde", "n_pop", 4).cast("string")).alias("quartile_solde"),
-            F.concat(pct.cast(T.DecimalType(4, 1)).cast("string"), F.lit("%")).alias("percentile_activite"),
-        )
+    return ranked.orderBy("rang_activite", "id").select(
+        F.col("id").alias("compte_id"),
+        "rang_activite",
+        "rang_dans_type",
+        "client",
+        "num_acc",
+        F.col("type").alias("type_compte"),
+        "statut",
+        "nb_transactions",
+        F.round("amount", 2).cast(T.DecimalType(20, 2)).alias("solde_actuel"),
+        "volume_tx",
+        "montant_moyen_tx",
+        F.concat(F.lit("Q"), ntile("rn", "n_pop", 4).cast("string")).alias("quartile_activite"),
+        F.concat(F.lit("Q"), ntile("rn_solde", "n_pop", 4).cast("string")).alias("quartile_solde"),
+        F.concat(pct.cast(T.DecimalType(4, 1)).cast("string"), F.lit("%")).alias("percentile_activite"),
     )
 
 

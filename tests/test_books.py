@@ -8,7 +8,7 @@ from bankdata import T0, TYPES, account, customer, make_bank, request, tx
 from datapaths import data_dir
 
 from ledgerwise import load_bank
-from ledgerwise.plans import anomalies, segments
+from ledgerwise.plans import anomalies, deletes, segments
 from ledgerwise.plans.appends import with_defaults
 from ledgerwise.plans.customers import onboard_customers, renew_cards
 from ledgerwise.plans.day_close import CLOSING, close_day
@@ -80,7 +80,14 @@ def test_each_close_starts_from_the_last_and_decides_new_requests_only(spark, tm
     assert sorted(r.id for r in after.transactions.collect()) == [1, 2, 3, 4, 5]
 
 
-@pytest.mark.parametrize("job", [anomalies.amount_outliers, anomalies.blocked_account_activity, segments.learned_transaction_outliers])
+def all_accounts_restrict(bank):
+    return deletes.delete_restrict(bank, "accounts", bank.accounts.select("id"))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [anomalies.amount_outliers, anomalies.blocked_account_activity, segments.learned_transaction_outliers, all_accounts_restrict],
+)
 def test_a_busy_accounts_rows_are_split_in_joins(spark, job):
     # Partitions are split where map tasks end, so there must be several of them.
     low = {"coalescePartitions.enabled": "false", "advisoryPartitionSizeInBytes": "4k"}

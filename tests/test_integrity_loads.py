@@ -136,6 +136,13 @@ def test_delete_policies(spark):
     assert cleared == {("transactions", 2, "parent_transfer_id"), ("audit_logs", 4, "transaction_id")}
 
 
+def test_deleting_absent_customers_changes_nothing(spark):
+    # Accounts refer to both, but neither exists.
+    bank = load_bank(spark, data_dir("odd"))
+    assert bank.customers.filter("id IN (2770, 3090)").count() == 0 < bank.accounts.filter("customer_id IN (2770, 3090)").count()
+    assert deletes.delete_rows(bank, "customers", [2770, 3090], tempfile.mkdtemp(prefix="ledgerwise-del-")).count() == 0
+
+
 def test_integrity_report_adds_up_the_checks(spark):
     b = load_bank(spark, data_dir("odd"))
     report = {

@@ -61,3 +61,11 @@ def test_distributed_ranks_only_window_over_partition_offsets(spark):
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert all("_rk_pid" in line for line in windows)
     assert "CartesianProduct" not in plan
+
+
+def test_top_customers_are_ranked_without_sorting_all(spark, bank, monkeypatch):
+    alone = reports.top_customers(bank, 25)
+    assert "rangepartitioning" not in plan_of(alone)
+    found = sorted(map(tuple, alone.collect()))
+    monkeypatch.setattr(reports, "MOST_RANKED_ALONE", 3)  # as if very many shared a volume
+    assert sorted(map(tuple, reports.top_customers(bank, 25).collect())) == found
