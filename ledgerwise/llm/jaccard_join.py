@@ -213,13 +213,17 @@ def similar_groups(docs: DataFrame, text: str = "text", key: str = "doc_id", per
     rarity = _rarity(found.filter("block IS NOT NULL").select("block", "counts"))
 
     prefixes = staged(_prefixes(docs, text, rarity, similar), "ngram_prefixes")
-    groups = prefixes.groupBy("token").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last"))
-    groups = staged(groups.filter("first < last").select("token"), "ngram_groups")
+    # The n-grams of a passage have the same documents, so one of them stands for all;
+    # set ids are random, so their exclusive or tells groups apart.
+    same = [F.count(F.lit(1)).alias("n"), F.min("set_id").alias("first"), F.max("set_id").alias("last"), F.bit_xor("set_id").alias("all")]
+    groups = prefixes.groupBy("token").agg(*same).filter("first < last")
+    groups = groups.groupBy("n", "first", "last", "all").agg(F.min("token").alias("token"), F.count(F.lit(1)).alias("weight"))
+    groups = staged(groups.select("token", "weight"), "ngram_groups")
     members = staged(prefixes.join(groups, "token"), "ngram_members")
 
     # The more of its rarest n-grams a document shares, the less it has of its own:
     # of many edited copies the original leads.
-    common = members.groupBy("set_id").agg(F.count(F.lit(1)).alias("common"))
+    common = members.groupBy("set_id").agg(F.sum("weight").alias("common"))
     common = staged(common.join(outlines.select("set_id", "odd"), "set_id"), "ngram_common")
     members = staged(members.join(common, "set_id"), "ngram_members")
     typical = F.struct((F.col("common") / F.col("size")).alias("share"), "set_id")
