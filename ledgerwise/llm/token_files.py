@@ -22,7 +22,6 @@ import json
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +30,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerwise.llm.pretokens import PretokenEncoder
+from ledgerwise.llm.staging import staged
 from ledgerwise.llm.text_arrays import rows_of
 
 MAGIC = b"TOKENS01"
-FILE_TOKENS = 1 << 23
+FILE_TOKENS = 1 << 22
 _SAMPLE = 256
 
 
@@ -126,14 +126,14 @@ class TokenFile:
     @staticmethod
     def write(doc_ids: list[int | None], documents: list[np.ndarray], place: int = 0) -> bytes:
         known = np.array([x for x in doc_ids if x is not None], np.int64)
-        tokens = np.concatenate(documents) if documents else np.zeros(0, np.uint32)
-        width = 2 if not len(tokens) or tokens.max() < 1 << 16 else 4
+        ends = np.cumsum([len(d) for d in documents], dtype=np.int64)
+        n = int(ends[-1]) if len(ends) else 0
+        width = 2 if max((int(d.max()) for d in documents if len(d)), default=0) < 1 << 16 else 4
         least = int(known[0]) if len(known) else 0
-        head = np.array([len(doc_ids), len(doc_ids) - len(known), len(tokens), width, least, place], "<i8")
-        ids = tokens.astype(f"<u{width}").tobytes()
-        ends = EliasFano.of(np.cumsum([len(d) for d in documents]))
+        head = np.array([len(doc_ids), len(doc_ids) - len(known), n, width, least, place], "<i8")
+        ids = (d.astype(f"<u{width}").tobytes() for d in documents)  # converted one by one to hold them once
         less = EliasFano.of((known - least).astype(np.uint64))
-        return b"".join((MAGIC, head.tobytes(), ids, bytes(-len(ids) % 8), ends.to_bytes(), less.to_bytes()))
+        return b"".join((MAGIC, head.tobytes(), *ids, bytes(-n * width % 8), EliasFano.of(ends).to_bytes(), less.to_bytes()))
 
     @staticmethod
     def read(content: bytes | memoryview) -> "TokenFile":
@@ -150,9 +150,9 @@ class TokenFile:
         """The token ids of the i-th document."""
         return self.tokens[self.ends[i - 1] if i else 0 : self.ends[i]]
 
-    @cached_property
-    def doc_ids(self) -> list[int | None]:
-        return [None] * self.without_id + (self.ids.values().astype(np.int64) + self.least_id).tolist()
+    def doc_id(self, i: int) -> int | None:
+        """The id of the i-th document."""
+        return None if i < self.without_id else self.ids[i - self.without_id] + self.least_id
 
 
 def _byte_letters() -> dict[int, str]:
@@ -251,27 +251,22 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """
     files = spark.read.format("binaryFile").load(path).select("content")
 
-    def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [TokenFile.read(x.as_buffer()) for x in batch.column(0)]
-            columns = [pa.array([f.place for f in found], pa.int64()), pa.array([len(f.tokens) for f in found], pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["place", "size"])
-
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column(0):
-                file = TokenFile.read(content.as_buffer())
-                ends = file.ends.values().astype(np.int64)
-                starts = np.concatenate([[0], ends])[: len(ends)]
-                sums = [zlib.crc32(file.tokens[a:b].astype("<u4")) for a, b in zip(starts, ends, strict=True)]
-                columns = [np.full(len(ends), file.place), pa.array(file.doc_ids, pa.int64()), starts, ends - starts, sums]
-                names = ["place", "doc_id", "start_in_file", "n_tokens", "ids_crc32"]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
-
+                file, rows, start = TokenFile.read(content.as_buffer()), [], 0
+                for i in range(file.ends.length):
+                    tokens = file.document(i)
+                    rows.append((file.place, file.doc_id(i), start, len(tokens), zlib.crc32(tokens.astype("<u4"))))
+                    start += len(tokens)
+                columns = [pa.array(c, pa.int64()) for c in zip(*rows, strict=True)]
+                yield pa.RecordBatch.from_arrays(columns, ["place", "doc_id", "start_in_file", "n_tokens", "ids_crc32"])
+
+    found = files.mapInArrow(documents, "place long, doc_id long, start_in_file long, n_tokens long, ids_crc32 long")
+    rows = staged(found, "token_documents")
     # One row per file: few enough to be summed up in one task.
     before = F.sum("size").over(Window.orderBy("place").rowsBetween(Window.unboundedPreceding, -1))
-    offsets = files.mapInArrow(heads, "place long, size long").select("place", F.coalesce(before, F.lit(0)).alias("before"))
-    rows = files.mapInArrow(documents, "place long, doc_id long, start_in_file long, n_tokens long, ids_crc32 long")
+    offsets = rows.groupBy("place").agg(F.sum("n_tokens").alias("size")).select("place", F.coalesce(before, F.lit(0)).alias("before"))
     return rows.join(offsets, "place").select(
         "doc_id", (F.col("before") + F.col("start_in_file")).alias("start"), "n_tokens", "ids_crc32"
     )

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -49,7 +50,10 @@ def texts():
         words = text.split()
         words[(7 * i) % len(words)] = f"changed{i}"
         near.append(" ".join(words))
-    odd = [None, "", " \t\n", "One", "one", "a b c d", "ÉTÉ été 　x", "x" * 5000, "🙂 " * 40, "\x00\x1c tab\x0bend", "A\nB\n\nC"]
+    regular = "ab"  # a polynomial modulo 2**64 can't tell it from its complement
+    while len(regular) < 1024:
+        regular += regular.translate({97: "b", 98: "a"})
+    odd = [regular, regular.translate({97: "b", 98: "a"}), None, "", " \t\n", "One", "one", "a b c d", "ÉTÉ été 　x", "x" * 5000, "🙂 " * 40, "\x00\x1c tab\x0bend", "A\nB\n\nC"]
     return base + near + odd + [base[0], "  " + base[0].replace(" ", "\n"), base[3].upper()]
 
 
@@ -155,6 +159,8 @@ def test_byte_bpe_like_the_library(spark, texts):
         assert r.token_ids == library.encode_ordinary(every[r.doc_id] or "") and r.lossless
     for r in encoding_digests(docs_of(spark, every), bpe).collect():
         assert r.decoded_sha256 == hashlib.sha256((every[r.doc_id] or "").encode()).hexdigest()
+        ids = np.array(library.encode_ordinary(every[r.doc_id] or ""), "<u4")
+        assert (r.n_tokens, r.ids_sha256) == (len(ids), hashlib.sha256(ids.tobytes()).hexdigest())
 
 
 def test_long_texts_are_cut_between_words():
@@ -175,7 +181,7 @@ def test_token_files_round_trip(spark, texts):
     found, start = {r.doc_id: r for r in read_token_files(spark, out).collect()}, 0
     for i, text in enumerate(texts):
         ids = library.encode(text or "", add_special_tokens=False).ids + [2]
-        assert (found[i].start, found[i].n_tokens) == (start, len(ids))
+        assert (found[i].start, found[i].n_tokens, found[i].ids_crc32) == (start, len(ids), zlib.crc32(np.array(ids, "<u4")))
         start += len(ids)
 
 
@@ -187,7 +193,7 @@ def test_elias_fano_and_file_layout():
         assert code.values().tolist() == values.tolist() == [code[i] for i in range(n)]
     documents = [np.array(x, np.uint32) for x in ([5, 2], [2], [70000, 1, 2])]
     file = TokenFile.read(TokenFile.write([None, -3, 9], documents) + b"\n")
-    assert file.doc_ids == [None, -3, 9]
+    assert [file.doc_id(i) for i in range(3)] == [None, -3, 9]
     assert [file.document(i).tolist() for i in range(3)] == [[5, 2], [2], [70000, 1, 2]]
 
 
