@@ -11,7 +11,8 @@ decided neighbours.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from html import unescape
 
@@ -20,14 +21,10 @@ from pyspark.sql import DataFrame
 
 from ledgerwise.llm.mapping import with_text_columns
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|textarea)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?>[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
-    r"|<(/?)([a-z][^\s/>]*)([^>]*)>"
-    r"|<[!?][^>]*>",
-    re.DOTALL | re.IGNORECASE,
-)
+_NAME = re.compile(r"</?([a-z][^\s/>]*)", re.IGNORECASE)
+_RAW_ENDS = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE) for name in ("script", "style", "textarea")}
+_CUT_OFF = re.compile(r"<(?:!--|(?:script|style|textarea)(?=[\s/]))", re.IGNORECASE)
+_QUOTE_OR_END = re.compile("[>\"']")
 #: Elements without text of the page. What stands in a head besides these has no text.
 _SKIPPED = frozenset("noscript template svg math iframe object select button title".split())
 _ROLE = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
@@ -38,8 +35,9 @@ _WORD = (
 )
 _PLAIN = r"(?:area|bar|bottom|box|container|inner|left|links|list|main|outer|page|posts|right|section|site|top|wrap|wrapper)"
 #: Whole names made of such words, as in ``site-footer``, but not ``no-sidebar`` or ``widget-text-editor``.
-_AWAY = re.compile(rf"(?<!\S)(?:{_PLAIN}[_-]+)*{_WORD}(?:[_-]+(?:{_WORD}|{_PLAIN}))*(?!\S)", re.IGNORECASE)
-_OUTSIDE = frozenset("nav footer aside form menu dialog".split())
+_AWAY = re.compile(rf"(?:{_PLAIN}[_-]+)*{_WORD}(?:[_-]+(?:{_WORD}|{_PLAIN}))*", re.IGNORECASE)
+_LONGEST_NAME = 100
+_OUTSIDE = frozenset("nav footer aside menu dialog".split())
 _CONTAINERS = frozenset("article aside body details dialog div footer form header html main menu nav ol section table ul".split())
 _BLOCKS = _CONTAINERS | frozenset(
     "address blockquote caption center dd dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr legend li option p pre"
@@ -59,8 +57,8 @@ STOP_WORDS = frozenset(
 class Block:
     """``label``: True for main text, False for the rest, None while undecided.
 
-    ``named`` numbers the innermost element around the block whose class, id or
-    role speaks against main text; it is 0 if there is none.
+    ``named`` numbers the innermost element around the block that speaks against
+    main text, as a form or by its class, id or role; it is 0 if there is none.
     """
 
     text: str
@@ -70,28 +68,77 @@ class Block:
     label: bool | None = None
 
 
-def _tag(token: re.Match) -> tuple[str, str, str]:
-    """(slash of an end tag, name, attributes); the name is empty for comments and scripts."""
-    closing, name, rest = token.group(2, 3, 4) if token.group(3) else token.group(5, 6, 7)
-    return closing or "", (name or "").lower(), rest or ""
+@dataclass
+class Tag:
+    """A tag from ``start`` to ``end``; comments, scripts and the like have no name."""
+
+    start: int
+    end: int
+    name: str = ""
+    closing: bool = False
+    rest: str = ""
+
+
+def tags_of(html: str) -> Iterator[Tag]:
+    """The page's tags in order, in time that grows with its length whatever it holds.
+
+    A quote that is never closed doesn't count, so its tag ends at the next ``>``.
+    """
+    at, first, unclosed = 0, -1, set()  # the next ">", and quotes from which no end of a tag can be reached
+    while (start := html.find("<", at)) >= 0:
+        if html.startswith("<!--", start):
+            end = html.find("-->", start + 4)
+            yield Tag(start, at := end + 3 if end >= 0 else len(html))
+            continue
+        if first < start:
+            first = html.find(">", start)
+        if first < 0:
+            if cut := _CUT_OFF.search(html, start):
+                yield Tag(cut.start(), len(html))
+            return
+        if not (name := _NAME.match(html, start)):
+            at = start + 1
+            if html[at] in "!?":
+                yield Tag(start, at := first + 1)
+            continue
+        place, passed = name.end(), []
+        while (mark := _QUOTE_OR_END.search(html, place)) and mark[0] != ">":
+            passed.append(mark.start())
+            place = html.find(mark[0], mark.end()) + 1
+            if mark.start() in unclosed or not place:
+                mark = None
+                break
+        if not mark:
+            unclosed.update(passed)
+        at = (mark.start() if mark else first) + 1
+        tag = Tag(start, at, name[1].lower(), html[start + 1] == "/", html[name.end() : at - 1])
+        if tag.name in _RAW_ENDS and not tag.closing:
+            end = _RAW_ENDS[tag.name].search(html, name.end())
+            tag = Tag(start, at := end.end() if end else len(html))
+        yield tag
 
 
-def skipped_ends(html: str) -> dict[int, int]:
+def skipped_ends(tags: list[Tag]) -> dict[int, int]:
     """Where each skipped element ends, by its start; those that are never closed are left out."""
     ends: dict[int, int] = {}
     opened: dict[str, list[int]] = {name: [] for name in _SKIPPED}
-    for token in _TOKEN.finditer(html):
-        closing, name, rest = _tag(token)
-        if name not in _SKIPPED:
+    for tag in tags:
+        if tag.name not in _SKIPPED:
             continue
-        if not closing:
-            if not (name in ("svg", "math") and rest.endswith("/")):
-                opened[name].append(token.start())
-        elif opened[name]:
-            ends[opened[name].pop()] = token.end()
+        if not tag.closing:
+            if not (tag.name in ("svg", "math") and tag.rest.endswith("/")):
+                opened[tag.name].append(tag.start)
+        elif opened[tag.name]:
+            ends[opened[tag.name].pop()] = tag.end
     return ends
 
 
+def _speaks_against(tag: Tag) -> bool:
+    """Whether a form, or an element whose class, id or role has a telling name."""
+    names = (n for m in _ROLE.finditer(tag.rest) for n in m[1].strip("\"'").split())
+    return tag.name == "form" or any(len(n) <= _LONGEST_NAME and _AWAY.fullmatch(n) for n in names)
+
+
 def blocks_of(html: str) -> list[Block]:
     """The page's text blocks; ``label`` is False where the markup says that they are no main text."""
     blocks: list[Block] = []
@@ -110,14 +157,17 @@ def blocks_of(html: str) -> list[Block]:
         linked.clear()
         own = 0
 
-    at, ends = 0, skipped_ends(html)
-    while token := _TOKEN.search(html, at):
-        if at < token.start():
-            parts.append(html[at : token.start()])
+    tags = list(tags_of(html))
+    at, ends, unended = 0, skipped_ends(tags), Counter()
+    for found in tags:
+        if found.start < at:
+            continue
+        if at < found.start:
+            parts.append(html[at : found.start])
             if in_link:
                 linked.append(parts[-1])
-        at = ends.get(token.start(), token.end())
-        closing, name, rest = _tag(token)
+        at = ends.get(found.start, found.end)
+        closing, name = found.closing, found.name
         if name == "a":
             in_link = not closing
         elif name == "br":
@@ -125,22 +175,23 @@ def blocks_of(html: str) -> list[Block]:
         elif name in _BLOCKS:
             close_block()
             in_link = False
-            against = not closing and any(_AWAY.search(m[1].strip("\"'")) for m in _ROLE.finditer(rest))
+            against = not closing and _speaks_against(found)
             names += against
             if name not in _CONTAINERS:
                 own = names if against else 0
             elif not closing:
                 open_tags.append((name, away, inside, named))
+                unended[name] += 1
                 inside = inside or name in ("article", "main")
                 away = away or name in _OUTSIDE
                 if against and name not in ("body", "html", "article", "main"):
                     named = names
                 away = away or (name == "header" and not inside)
-            elif any(tag == name for tag, *_ in open_tags):
-                while open_tags:
+            elif unended[name]:
+                tag = ""
+                while tag != name:
                     tag, away, inside, named = open_tags.pop()
-                    if tag == name:
-                        break
+                    unended[tag] -= 1
     parts.append(html[at:])
     close_block()
     return blocks
@@ -197,7 +248,12 @@ def main_text(html: str | None) -> str:
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", keep: list[str] | None = None) -> DataFrame:
-    """Add ``text`` and its length in code points ``n_chars`` to the columns ``keep`` (default: all)."""
+    """Add ``text`` and its length in code points ``n_chars`` to the columns ``keep`` (default: all).
+
+    Null and empty pages, and those without main text, have an empty one. Pages
+    are read whole, however long. A kept column with the name of a new one is
+    left out.
+    """
 
     def compute(texts: Iterable[str | None]) -> list:
         found = [main_text(t) for t in texts]

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import defaultdict
 
@@ -213,6 +214,20 @@ def test_url_rules(spark):
     assert {r.url: (r.rule, r.verdict) for r in judge_urls(pages, rules).collect()} == urls
 
 
+@pytest.mark.parametrize("page", ["<a'" * 300_000, "<a'" * 300_000 + ">", '<b "> "' * 150_000 + "'", "<" * 1_000_000 + ">", "<div>" * 100_000])
+def test_no_page_takes_long(page):
+    start = time.process_time()
+    main_text(page)
+    assert time.process_time() - start < 5
+
+
+def test_a_page_in_a_form_keeps_its_article():
+    said = "This is what the town has to say about the river and its old walls, and it is not all that was said. " * 2
+    page = f"<body><form id=all><nav>Home</nav><article><h1>The walls</h1><p>{said}</p></article><footer>Us</footer></form>"
+    assert main_text(page) == f"The walls\n{said.strip()}"
+    assert main_text(f"<article><p>{said}</p><form><label>Your mail</label><p>Sign up for news</p></form></article>") == said.strip()
+
+
 def test_main_text(spark):
     page = """<html><head><title>No</title></head><body><nav><a href="/">Home</a></nav><div class="ad">Buy this now</div>
     <article><h1>Title</h1><p>First &amp; only<br>part <b>bold<p>Second.<div class="comments"><p>I agree</div></article>
