@@ -87,7 +87,7 @@ def shingle_counts(docs: DataFrame, text: str, sizes: list[int], known: np.ndarr
 
 
 def scan_documents(docs: DataFrame, text: str, sizes: list[int], known: np.ndarray) -> DataFrame:
-    """All columns of ``docs``, a number for each row, and where it has shingles that pass the filter.
+    """The other columns of ``docs``, a number for each row, and where its text has shingles that pass the filter.
 
     ``candidates`` holds, for each, the shingle's hash, its place, and the
     words around it that a window with this shingle could cover.
@@ -113,8 +113,9 @@ def scan_documents(docs: DataFrame, text: str, sizes: list[int], known: np.ndarr
 
     kind = pa.list_(pa.struct({"token": pa.int64(), "place": pa.int32(), "first": pa.int32(), "words": pa.list_(pa.string())}))
     new = "row_number long, n_words long, candidates array<struct<token: long, place: int, first: int, words: array<string>>>"
-    schema = T.StructType([*docs.schema, *T.StructType.fromDDL(new)])
-    return docs.select(*(F.col(f"`{c}`") for c in docs.columns), F.col(f"`{text}`").alias("_whole_text")).mapInArrow(run, schema)
+    others = docs.drop(text)
+    schema = T.StructType([*others.schema, *T.StructType.fromDDL(new)])
+    return docs.select(*others.columns, text).mapInArrow(run, schema)
 
 
 def find_contamination(
@@ -134,7 +135,7 @@ def find_contamination(
     listed. Each input row gives one row, repeated ones too; kept columns with
     the names of new ones are left out.
     """
-    new = {"n_words", "n_hit", "items", "row_number", "candidates"}
+    new = {"n_words", "n_hit", "items"}
     kept = [c for c in keep or docs.columns if c.lower() not in new]
     windows = staged(benchmark_windows(benchmark, item_text, item), "benchmark_windows")
     tokens = windows.select("n_words", F.explode("tokens").alias("token"))
@@ -151,10 +152,9 @@ def find_contamination(
         ranked.filter("rarest.n > 0").select("item_id", "window", "n_words", "rarest.token", "rarest.offset"),
         "benchmark_prefixes",
     )
-    texts = docs.select(*(F.col(f"`{c}`") for c in kept), F.col(f"`{text}`").alias("_text"))
-    scanned = staged(
-        scan_documents(texts, "_text", sizes, bit_filter(prefixes.select("token"))).drop("_text"), "benchmark_candidates"
-    )
+    # Kept columns travel in one of their own, where their names can't clash.
+    texts = docs.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("kept"), F.col(f"`{text}`").alias("text"))
+    scanned = staged(scan_documents(texts, "text", sizes, bit_filter(prefixes.select("token"))), "benchmark_candidates")
 
     candidate = scanned.filter(F.size("candidates") > 0).select(
         "row_number", F.col("n_words").alias("doc_words"), F.explode("candidates").alias("c")
@@ -179,7 +179,7 @@ def find_contamination(
         .agg(F.sum("fresh").alias("n_hit"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("ids")))).alias("items"))
     )
     return scanned.join(hits, "row_number", "left").select(
-        *(F.col(f"`{c}`") for c in kept),
+        *(F.col(f"kept.`{c}`") for c in kept),
         "n_words",
         F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),

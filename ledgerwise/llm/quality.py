@@ -215,13 +215,14 @@ def fit_quality_model(
     chosen = known.filter(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < int(share * (1 << 30))).select(
         F.col(key).alias("key"), F.col(label).cast("double").alias("label")
     )
-    rows = docs.join(F.broadcast(chosen), F.col(key) == F.col("key")).select("label", text)
+    texts = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
+    rows = texts.join(F.broadcast(chosen), "key").select("label", "text")
 
     def compute(texts: Iterable[str | None]) -> Iterator[list]:
         texts = list(texts)
         return [text_features(texts, len(texts)).tolist()]
 
-    found = with_text_columns(rows, text, ["label"], "features array<double>", compute).toPandas()
+    found = with_text_columns(rows, "text", ["label"], "features array<double>", compute).toPandas()
     features = np.array(found["features"].tolist(), float).reshape(len(found), len(FEATURES))
     order = np.lexsort((*features.T, found["label"]))  # the tasks' order must not matter
     return fit_additive_model(features[order], found["label"].to_numpy(float)[order])

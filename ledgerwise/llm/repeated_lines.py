@@ -147,8 +147,7 @@ def without_repeated_passages(
     stay as they are. Rows that repeat both the key and the text are one
     document and are treated alike.
     """
-    found = docs.withColumn("_version", F.xxhash64(text)).alias("docs")
-    same = F.col(f"docs.{key}").eqNullSafe(F.col("units.doc")) & (F.col("docs._version") == F.col("units.version"))
+    same = F.col(f"docs.`{key}`").eqNullSafe(F.col("units.doc")) & (F.xxhash64(f"docs.`{text}`") == F.col("units.version"))
     kept = [f for f in docs.schema if f.name.lower() != "removed"]
     at = [f.name for f in kept].index(text)
     schema = T.StructType([*kept, *T.StructType.fromDDL(f"removed {_REMOVED}")])
@@ -166,5 +165,5 @@ def without_repeated_passages(
             columns[at] = pc.coalesce(pa.array(texts, columns[at].type), columns[at])
             yield pa.RecordBatch.from_arrays([*columns, pa.array(removed, pa.list_(part))], schema.names)
 
-    joined = found.join(repeated_units(docs, text, key).alias("units"), same, "left")
+    joined = docs.alias("docs").join(repeated_units(docs, text, key).alias("units"), same, "left")
     return joined.select(*(F.col(f"docs.`{f.name}`") for f in kept), "units.repeats").mapInArrow(run, schema)
