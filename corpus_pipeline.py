@@ -2,7 +2,9 @@
 
 Each stage is a function of (session, documents, folder of tables). Its result
 is written as Parquet and read again as the next stage's documents, so a stage
-that fails can start over from what the one before it has kept.
+that fails can start over from what the one before it has kept. Stages keep
+every column of the documents as it is, whatever its name; rows that share an
+id but not their text are documents of their own.
 """
 
 from __future__ import annotations
@@ -21,31 +23,45 @@ from ledgerwise.llm.queries import BYTE_BPE, held_out, table, tokenizer_file
 from ledgerwise.session import work_folder
 
 LEAST_LANGUAGE_SCORE = 0.5
+KEPT = "kept_columns"
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """Ids and texts, and the other columns in one of their own, where an operator's new columns can't replace them."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(True).alias("here"), *others).alias(KEPT))
+
+
+def unpacked(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows of ``found`` with the columns of ``docs``."""
+    return found.select(*(F.col(c) if c in ("doc_id", "text") else F.col(f"{KEPT}.`{c}`") for c in docs.columns))
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """Keep the documents whose language can be told; null and empty texts, and those without letters, go."""
     model = fit_language_model(docs.filter(~held_out()))
-    found = predict_language(docs, model)
+    found = predict_language(packed(docs), model)
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
-    return found.filter(known).select(docs.columns)
+    return unpacked(found.filter(known), docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """Keep one of the documents that are equal but for their white space."""
-    return distinct_texts(docs).select(docs.columns)
+    return unpacked(distinct_texts(packed(docs)), docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of similar ones; a document without an id stays."""
-    others = similar_groups(docs).filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of similar ones."""
+    key = F.struct(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("id"), F.xxhash64("text").alias("version"))
+    groups = similar_groups(docs.select(key.alias("key"), "text"), key="key")
+    others = groups.filter("key != component_id").select(F.col("key").alias("other")).distinct()
+    return docs.join(others, key == F.col("other"), "left_anti")
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """Keep the documents that share no passage with the benchmark."""
-    found = find_contamination(docs, table(spark, path, "benchmark"))
-    return found.filter("n_hit = 0").select(docs.columns)
+    found = find_contamination(packed(docs), table(spark, path, "benchmark"))
+    return unpacked(found.filter("n_hit = 0"), docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
