@@ -147,6 +147,35 @@ def _prefixes(docs: DataFrame, text: str, rarity: np.ndarray, similar: Similarit
     return docs.select(text).mapInArrow(run, "token long, set_id long, size int, place int")
 
 
+def _shared(prefixes: DataFrame) -> DataFrame:
+    """The rows of ``prefixes`` whose n-gram stands in another row as well, and a few others.
+
+    Rows are sorted once, so that equal n-grams are neighbours; a very frequent
+    one may span several tasks. A task keeps its first and last row, as it
+    can't see what is next to them.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, wanted = None, True  # the last row waits for the one after it
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks().to_batches()[0]
+            tokens = rows.column(0).to_numpy()
+            keep = np.zeros(len(tokens), bool)
+            keep[0] = wanted
+            same = tokens[1:] == tokens[:-1]
+            keep[1:] |= same
+            keep[:-1] |= same
+            held, wanted = rows.slice(len(tokens) - 1), bool(keep[-1])
+            yield rows.slice(0, len(tokens) - 1).filter(pa.array(keep[:-1]))
+        if held is not None:
+            yield held
+
+    order = ["token", "set_id"]
+    return prefixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(run, prefixes.schema)
+
+
 def _alike_outlines(similar: Similarity):
     """Whether two sets can be similar by their outlines: each n-gram that a class has more of is not shared."""
 
@@ -213,6 +242,7 @@ def similar_groups(docs: DataFrame, text: str = "text", key: str = "doc_id", per
     rarity = _rarity(found.filter("block IS NOT NULL").select("block", "counts"))
 
     prefixes = staged(_prefixes(docs, text, rarity, similar), "ngram_prefixes")
+    prefixes = staged(_shared(prefixes), "ngram_prefixes")
     # The n-grams of a passage have the same documents, so one of them stands for all;
     # set ids are random, so their exclusive or tells groups apart.
     same = [F.count(F.lit(1)).alias("n"), F.min("set_id").alias("first"), F.max("set_id").alias("last"), F.bit_xor("set_id").alias("all")]
