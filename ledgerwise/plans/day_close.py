@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwise.operators.lineage import pin
-from ledgerwise.plans import integrity, transfers
+from ledgerwise.plans import integrity, loads, transfers
 from ledgerwise.plans.manifest import REPORTS
 from ledgerwise.sources import writers
 from ledgerwise.sources.loader import Bank
@@ -61,8 +61,10 @@ def close_day(bank: Bank, output: str, requests: DataFrame | None = None, change
 
     version = writers.new_version(output)
     posted = transfers.posted_tables(bank, settled, numbered, statuses)
+    loads.write_clustered(posted.pop("transactions"), version)  # the reports below read the folders they need
     for name in BANK_TABLES:
-        writers.write_table(posted.pop(name) if name in posted else bank.table(name), version, name)
+        if name != "transactions":
+            writers.write_table(posted.pop(name) if name in posted else bank.table(name), version, name)
     posted["refused_requests"] = settled.filter(~F.col("accepted")).drop("accepted", "solde_source_apres")
     posted["decided_requests"] = decided.unionByName(settled.select("request_id"))
     posted[CLOSING] = closing_balances(bank, settled, statuses)

@@ -12,6 +12,10 @@ from pyspark.sql import types as T
 from ledgerwise.sources.schema import ALL_TABLES, SCHEMAS
 
 
+#: Folders of a ledger that is laid out by status and month.
+CLUSTERED_BY = ("status_part", "month_part")
+
+
 class SchemaMismatch(ValueError):
     """A table file lacks a declared column or stores it with an incompatible type."""
 
@@ -51,6 +55,12 @@ def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
                 f"{table}.{field.name}: stored as {stored[field.name].simpleString()}, "
                 f"declared {field.dataType.simpleString()}"
             )
+    if set(CLUSTERED_BY) <= set(stored):
+        # The status comes from the folder, so that filters on it choose folders.
+        folders = [T.StructField(c, T.StringType()) for c in CLUSTERED_BY]
+        rows = spark.read.schema(T.StructType([*declared, *folders])).parquet(location)
+        status = F.substring(CLUSTERED_BY[0], 2, 1 << 30).alias("status")
+        return rows.select(*(status if c == "status" else c for c in declared.names))
     return spark.read.schema(declared).parquet(location)
 
 

@@ -4,7 +4,8 @@ import pytest
 
 from datapaths import data_dir
 from ledgerwise import load_bank
-from ledgerwise.plans import activity, anomalies, history, integrity, profiles, reports
+from ledgerwise.plans import activity, anomalies, history, integrity, loads, profiles, reports
+from ledgerwise.sources.loader import Bank
 
 LEDGER_SCALE = {
     "transaction_anomalies": anomalies.transaction_anomalies,
@@ -69,3 +70,13 @@ def test_top_customers_are_ranked_without_sorting_all(spark, bank, monkeypatch):
     found = sorted(map(tuple, alone.collect()))
     monkeypatch.setattr(reports, "MOST_RANKED_ALONE", 3)  # as if very many shared a volume
     assert sorted(map(tuple, reports.top_customers(bank, 25).collect())) == found
+
+
+@pytest.mark.parametrize("report", [reports.monthly_deposits, reports.deposit_rollup, reports.monthly_deposit_totals])
+def test_deposit_reports_read_only_folders_of_completed_rows(spark, bank, report, tmp_path):
+    version = str(tmp_path / "books")
+    loads.write_clustered(bank.transactions, version)
+    found = report(bank.replace(transactions=Bank(spark, version).transactions))
+    scans = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "status_part" in line and "FileScan" in line]
+    assert scans and all("PartitionFilters: [isnotnull(status_part" in line or "completed)]" in line for line in scans)
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(map(tuple, report(bank).collect()), key=repr)
