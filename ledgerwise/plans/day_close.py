@@ -15,6 +15,7 @@ from ledgerwise.sources.loader import Bank
 from ledgerwise.sources.schema import BANK_TABLES
 
 CLOSING = "closing_balances"
+OPENING = "opening_statuses"
 
 
 def closing_balances(bank: Bank, settled: DataFrame, statuses: DataFrame) -> DataFrame:
@@ -49,13 +50,19 @@ def close_day(bank: Bank, output: str, requests: DataFrame | None = None, change
     run again. Earlier versions stay readable.
     """
     spark = bank.spark
+    first = bank.accounts.select("id", F.struct("statut").alias("opening"))
     requests = bank.transfer_requests if requests is None else requests
     changes = bank.account_status_changes if changes is None else changes
     decided = requests.select("request_id").limit(0)
     if last := writers.latest_version(spark, output):
         bank, decided = Bank(spark, last), spark.read.parquet(os.path.join(last, "decided_requests.parquet"))
         requests = requests.join(decided, "request_id", "left_anti")
-    settled = transfers.settle_transfers(bank, requests, changes)
+        opened = spark.read.parquet(os.path.join(last, f"{OPENING}.parquet"))
+        first = opened.unionByName(first.join(opened, "id", "left_anti"))
+    # A request from before an account's first change meets the status that it opened with.
+    first = pin(first)
+    accounts = bank.accounts.join(first, "id").withColumn("statut", F.col("opening.statut")).select(bank.accounts.columns)
+    settled = transfers.settle_transfers(bank.replace(accounts=accounts), requests, changes)
     numbered = pin(transfers.accepted_transfers(settled, bank, requests))
     statuses = pin(transfers.set_account_status(bank, changes))
 
@@ -66,6 +73,7 @@ def close_day(bank: Bank, output: str, requests: DataFrame | None = None, change
         if name != "transactions":
             writers.write_table(posted.pop(name) if name in posted else bank.table(name), version, name)
     posted["refused_requests"] = settled.filter(~F.col("accepted")).drop("accepted", "solde_source_apres")
+    posted[OPENING] = first
     posted["decided_requests"] = decided.unionByName(settled.select("request_id"))
     posted[CLOSING] = closing_balances(bank, settled, statuses)
     books = Bank(spark, version)

@@ -78,6 +78,9 @@ def test_each_close_starts_from_the_last_and_decides_new_requests_only(spark, tm
     assert close(more) == ({1: (25, 0, "active"), 2: (60, 0, "blocked"), 3: (15, 0, "active")}, {})
     after = Bank(spark, writers.latest_version(spark, str(tmp_path)))
     assert sorted(r.id for r in after.transactions.collect()) == [1, 2, 3, 4, 5]
+    # This one arrives late, but was made before account 2 was blocked.
+    late = bank.transfer_requests.filter("request_id = 1").selectExpr("5L AS request_id", "source_id", "dest_id", "CAST(5 AS decimal(15,2)) AS amount", "devise", "requested_at")
+    assert close(late) == ({1: (20, 0, "active"), 2: (65, 0, "blocked"), 3: (15, 0, "active")}, {})
 
 
 def all_accounts_restrict(bank):
