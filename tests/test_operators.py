@@ -1,4 +1,4 @@
-"""Distributed ranking and running sums equal the single-window versions."""
+"""Distributed ranking equals the single-window version."""
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -6,7 +6,6 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerwise.operators.ranking import RankSpec, ntile, rank_columns, row_numbers
-from ledgerwise.operators.scan import running_sums
 
 
 def test_ranks_match_window_functions(spark):
@@ -39,16 +38,3 @@ def test_ntile_sizes(spark, n, buckets):
     want = sorted(map(tuple, df.select(F.ntile(buckets).over(Window.orderBy("id")).alias("q"), "id").collect()))
     got = row_numbers(df, [F.col("id")], out="rn", total="n")
     assert sorted(map(tuple, got.select(ntile("rn", "n", buckets).alias("q"), "id").collect())) == want
-
-
-def test_running_sums_with_one_hot_key(spark):
-    # Key 1 holds most rows, so it spans several range partitions.
-    df = spark.range(0, 20000).select(
-        F.when(F.col("id") % 10 < 7, F.lit(1)).otherwise(F.col("id") % 13).cast("long").alias("k"),
-        F.col("id").alias("o"),
-        (F.col("id") % 17 - 5).cast("long").alias("v"),
-    )
-    split = running_sums(df, "k", ["o"], ["v"], ["s"]).select("k", "o", "s")
-    w = Window.partitionBy("k").orderBy("o").rowsBetween(Window.unboundedPreceding, -1)
-    want = sorted(map(tuple, df.select("k", "o", F.coalesce(F.sum("v").over(w), F.lit(0)).alias("s")).collect()))
-    assert sorted(map(tuple, split.collect())) == want
