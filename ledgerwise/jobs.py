@@ -19,9 +19,13 @@ from ledgerwise.plans import (
     anomalies,
     appends,
     audit_trail,
+    blocked_funds,
+    card_authorisation,
+    constrained_load as constrained,
     customers,
     day_close,
     deletes,
+    deposit_sums,
     dormancy,
     history,
     integrity,
@@ -29,6 +33,7 @@ from ledgerwise.plans import (
     profiles,
     reports,
     status_history,
+    stored_profiles,
     transfers,
 )
 from ledgerwise.session import work_folder
@@ -425,3 +430,31 @@ def end_of_day_close(spark: SparkSession, path: str) -> DataFrame:
     """Close the snapshot's day in a folder of its own; returns each account's closing balance."""
     version = day_close.close_day(load_bank(spark, path), work_folder(spark, "end_of_day_close"))
     return spark.read.parquet(table_path(version, day_close.CLOSING))
+
+
+def trace_blocked_funds(spark: SparkSession, path: str) -> DataFrame:
+    transfers_made = spark.read.parquet(table_path(path, "instant_transfers"))
+    return blocked_funds.trace_blocked_funds(load_bank(spark, path).accounts, transfers_made)
+
+
+def authorise_card_payments(spark: SparkSession, path: str) -> DataFrame:
+    return card_authorisation.authorise_card_payments(load_bank(spark, path))
+
+
+def constrained_load(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Load the snapshot on top of what ``target`` holds (by default a new, empty bank)."""
+    return constrained.constrained_load(load_bank(spark, path), target or work_folder(spark, "constrained_load"))
+
+
+def stored_monthly_deposits(spark: SparkSession, path: str, store: str | None = None) -> DataFrame:
+    """The monthly deposit report from stored sums, after adding the ledger files that ``store`` lacks."""
+    bank, store = load_bank(spark, path), store or work_folder(spark, "deposit_sums")
+    deposit_sums.update_deposit_sums(bank, store)
+    return reports.monthly_deposits(bank, deposit_sums.stored_deposit_sums(spark, store))
+
+
+def stored_column_profile(spark: SparkSession, path: str, store: str | None = None) -> DataFrame:
+    """The ledger's column profile from stored sketches, after adding the snapshot's rows to them."""
+    bank, store = load_bank(spark, path), store or work_folder(spark, "column_profile")
+    stored_profiles.add_to_profile(bank.transactions, store)
+    return stored_profiles.stored_profile(spark, store)

@@ -94,21 +94,30 @@ def top_customers(bank, n: int = 10) -> DataFrame:
     )
 
 
-def deposit_groups(bank) -> DataFrame:
+def cash_deposits(bank) -> DataFrame:
+    """Completed cash deposits with their id, account, year, month and amount."""
+    rows = _completed_ledger(bank, "account_id", "type_id", "direction", "date")
+    return rows.filter((F.col("type_id") == 4) & direction("C") & F.col("date").isNotNull()).select(
+        "id", "account_id", F.year("date").alias("annee"), F.month("date").alias("mois"), "amount"
+    )
+
+
+def account_month_deposits(deposits: DataFrame) -> DataFrame:
+    """Count ``n`` and sum ``s`` of deposits per account and month."""
+    return deposits.groupBy("account_id", "annee", "mois").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s")
+    )
+
+
+def deposit_groups(bank, sums: DataFrame | None = None) -> DataFrame:
     """Completed cash deposits per (year, month, NFC account type).
 
     Returns count, exact sum, unrounded mean and distinct account count. The
     ledger is reduced to (account, month) first, so the distinct account count
-    is a plain row count and no ``count(distinct)`` shuffle is needed.
+    is a plain row count and no ``count(distinct)`` shuffle is needed. With
+    stored ``sums`` (see ``plans.deposit_sums``) the ledger isn't read.
     """
-    deposits = (
-        _completed_ledger(bank, "account_id", "type_id", "direction", "date")
-        .filter((F.col("type_id") == 4) & direction("C") & F.col("date").isNotNull())
-        .select("account_id", F.year("date").alias("annee"), F.month("date").alias("mois"), "amount")
-    )
-    per_account_month = deposits.groupBy("account_id", "annee", "mois").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("s")
-    )
+    per_account_month = account_month_deposits(cash_deposits(bank)) if sums is None else sums
     types = account_types(bank.accounts).select(
         F.col("id").alias("account_id"), F.col("type_nfc").alias("type_compte")
     )
@@ -124,9 +133,9 @@ def deposit_groups(bank) -> DataFrame:
     )
 
 
-def monthly_deposit_totals(bank) -> DataFrame:
+def monthly_deposit_totals(bank, sums: DataFrame | None = None) -> DataFrame:
     """Sum of completed cash deposits by year, month and account type."""
-    return deposit_groups(bank).select(
+    return deposit_groups(bank, sums).select(
         F.col("annee").cast("int"),
         F.col("mois").cast("int"),
         F.col("type_compte").alias("type"),
@@ -134,13 +143,13 @@ def monthly_deposit_totals(bank) -> DataFrame:
     )
 
 
-def monthly_deposits(bank) -> DataFrame:
+def monthly_deposits(bank, sums: DataFrame | None = None) -> DataFrame:
     """Monthly deposits per account type with running total, change and best-month rank.
 
     The windows run per account type over the monthly aggregate (one row per
     month and type), which is bounded by the calendar, not by the ledger.
     """
-    g = deposit_groups(bank)
+    g = deposit_groups(bank, sums)
     by_type = Window.partitionBy("type_compte").orderBy("annee", "mois")
     running = by_type.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     best = Window.partitionBy("type_compte").orderBy(F.col("montant_total_eur").desc())
@@ -160,14 +169,14 @@ def monthly_deposits(bank) -> DataFrame:
     )
 
 
-def deposit_rollup(bank) -> DataFrame:
+def deposit_rollup(bank, sums: DataFrame | None = None) -> DataFrame:
     """Year -> month -> type subtotals of the monthly deposit groups.
 
     The rollup runs over the detail groups, not the raw rows: the mean is the
     plain mean of the groups' unrounded means and the active-account count is
     the sum of the groups' distinct counts.
     """
-    g = deposit_groups(bank)
+    g = deposit_groups(bank, sums)
     rolled = g.rollup("annee", "mois", "type_compte").agg(
         F.sum("nb_depots").alias("nb_depots"),
         F.sum("montant_total_eur").alias("montant_total_eur"),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,8 +37,8 @@ def table_path(path: str, table: str) -> str:
     return os.path.join(path, f"{table}.parquet")
 
 
-def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read one table under its declared schema.
+def read_table(spark: SparkSession, path: str, table: str, files: Sequence[str] = ()) -> DataFrame:
+    """Read one table, or only the given files of it, under its declared schema.
 
     The file's own schema (taken from the Parquet footers, no data is read) is
     checked first: a missing column or an incompatible type fails the read
@@ -58,10 +58,11 @@ def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     if set(CLUSTERED_BY) <= set(stored):
         # The status comes from the folder, so that filters on it choose folders.
         folders = [T.StructField(c, T.StringType()) for c in CLUSTERED_BY]
-        rows = spark.read.schema(T.StructType([*declared, *folders])).parquet(location)
+        reader = spark.read.schema(T.StructType([*declared, *folders])).option("basePath", location)
+        rows = reader.parquet(*(files or [location]))
         status = F.substring(CLUSTERED_BY[0], 2, 1 << 30).alias("status")
         return rows.select(*(status if c == "status" else c for c in declared.names))
-    return spark.read.schema(declared).parquet(location)
+    return spark.read.schema(declared).parquet(*(files or [location]))
 
 
 class Bank:

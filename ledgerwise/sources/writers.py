@@ -69,6 +69,19 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()] if fs.exists(p) else []
 
 
+def complete_versions(spark: SparkSession, root: str) -> list[str]:
+    """All complete versions under ``root``, oldest first."""
+    versions = os.path.join(root, VERSIONS)
+    found = (os.path.join(versions, name) for name in sorted(folder_names(spark, versions)))
+    return [version for version in found if exists(spark, os.path.join(version, COMPLETE))]
+
+
+def read_versions(spark: SparkSession, root: str, table: str) -> DataFrame | None:
+    """A table's rows in all complete versions under ``root``, None if there is no version."""
+    paths = [os.path.join(version, f"{table}.parquet") for version in complete_versions(spark, root)]
+    return spark.read.parquet(*paths) if paths else None
+
+
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """The newest complete version under ``root``, or None."""
     fs, p = _fs(spark, os.path.join(root, VERSIONS))
