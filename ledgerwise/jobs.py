@@ -32,6 +32,7 @@ from ledgerwise.plans import (
     loads,
     profiles,
     reports,
+    statements,
     status_history,
     stored_profiles,
     transfers,
@@ -458,3 +459,8 @@ def stored_column_profile(spark: SparkSession, path: str, store: str | None = No
     bank, store = load_bank(spark, path), store or work_folder(spark, "column_profile")
     stored_profiles.add_to_profile(bank.transactions, store)
     return stored_profiles.stored_profile(spark, store)
+
+
+def account_statements(spark: SparkSession, path: str) -> DataFrame:
+    """All statements, written to a folder of their own and read back."""
+    return statements.write_account_statements(load_bank(spark, path), work_folder(spark, "account_statements"))
