@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -176,6 +176,37 @@ def _shared(prefixes: DataFrame) -> DataFrame:
     return prefixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(run, prefixes.schema)
 
 
+def _close_pairs(members: DataFrame, similar: Similarity) -> DataFrame:
+    """Pairs (a, b) of sets from different parts that share an n-gram of ``members`` and may be similar enough.
+
+    A set outside its n-gram's main part is compared with all others there, one
+    inside only with those outside.
+    """
+    one = members.filter("part != main").select(
+        "token", F.col("set_id").alias("a"), F.col("size").alias("n"), F.col("place").alias("i"),
+        F.col("previous").alias("before_a"), F.col("part").alias("part_a"), F.col("odd").alias("odd_a"),
+    )
+    other = members.select(
+        F.col("token").alias("t"), F.col("set_id").alias("b"), F.col("size").alias("m"), F.col("place").alias("j"),
+        F.col("previous").alias("before_b"), F.col("part").alias("part_b"), F.col("odd").alias("odd_b"), "main",
+    )
+    # A pair need only be found at its first common n-gram. Nothing is shared before that, so what is left has to be enough.
+    most = F.least(F.col("n") - F.col("i"), F.col("m") - F.col("j"))
+    # Where one set has an odd number of a class and the other an even one, at least one n-gram is not shared.
+    apart = sum(F.bit_count(F.col("odd_a")[k].bitwiseXOR(F.col("odd_b")[k])) for k in range(_OUTLINE // 64))
+    suffix = F.floor((F.col("n") + F.col("m") - apart) / 2)
+    return one.join(
+        other,
+        (F.col("token") == F.col("t"))
+        & ~F.coalesce(F.col("before_a") == F.col("before_b"), F.lit(False))
+        & (F.col("part_a") != F.col("part_b"))
+        & ((F.col("part_b") == F.col("main")) | (F.col("a") < F.col("b")))
+        & (100 * F.least("n", "m") >= similar.percent * F.greatest("n", "m"))
+        & similar.enough(most, F.col("n"), F.col("m"))
+        & similar.enough(suffix, F.col("n"), F.col("m")),
+    ).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+
+
 def _alike_outlines(similar: Similarity):
     """Whether two sets can be similar by their outlines: each n-gram that a class has more of is not shared."""
 
@@ -243,19 +274,23 @@ def similar_groups(docs: DataFrame, text: str = "text", key: str = "doc_id", per
 
     prefixes = staged(_prefixes(docs, text, rarity, similar), "ngram_prefixes")
     prefixes = staged(_shared(prefixes), "ngram_prefixes")
-    # The n-grams of a passage have the same documents, so one of them stands for all;
+    # The n-grams of a passage have the same documents, so the first of them stands for all;
     # set ids are random, so their exclusive or tells groups apart.
     same = [F.count(F.lit(1)).alias("n"), F.min("set_id").alias("first"), F.max("set_id").alias("last"), F.bit_xor("set_id").alias("all")]
+    same.append(F.min(F.struct("set_id", "place")).alias("at"))
     groups = prefixes.groupBy("token").agg(*same).filter("first < last")
-    groups = groups.groupBy("n", "first", "last", "all").agg(F.min("token").alias("token"), F.count(F.lit(1)).alias("weight"))
-    groups = staged(groups.select("token", "weight"), "ngram_groups")
+    groups = groups.groupBy("n", "first", "last", "all").agg(
+        F.min(F.struct("at.place", "token")).alias("earliest"), F.count(F.lit(1)).alias("weight")
+    )
+    groups = staged(groups.select("earliest.token", "weight"), "ngram_groups")
     members = staged(prefixes.join(groups, "token"), "ngram_members")
 
     # The more of its rarest n-grams a document shares, the less it has of its own:
     # of many edited copies the original leads.
     common = members.groupBy("set_id").agg(F.sum("weight").alias("common"))
     common = staged(common.join(outlines.select("set_id", "odd"), "set_id"), "ngram_common")
-    members = staged(members.join(common, "set_id"), "ngram_members")
+    previous = F.lag("token").over(Window.partitionBy("set_id").orderBy("place")).alias("previous")
+    members = staged(members.join(common, "set_id").select("*", previous), "ngram_members")
     typical = F.struct((F.col("common") / F.col("size")).alias("share"), "set_id")
     leaders = members.groupBy("token").agg(F.max(typical).alias("leader"))
     leaders = staged(leaders.select("token", F.col("leader.set_id").alias("leader")), "ngram_groups")
@@ -266,7 +301,7 @@ def similar_groups(docs: DataFrame, text: str = "text", key: str = "doc_id", per
     parts = staged(connected_components(links), "ngram_components")
 
     placed = members.join(parts, F.col("set_id") == F.col("vertex"), "left").select(
-        "token", "set_id", "size", "place", "odd", F.coalesce("component", "set_id").alias("part")
+        "token", "set_id", "size", "place", "previous", "odd", F.coalesce("component", "set_id").alias("part")
     )
     placed = staged(placed, "ngram_members")
     # The largest part of each n-gram's documents is only compared with the others.
@@ -274,29 +309,7 @@ def similar_groups(docs: DataFrame, text: str = "text", key: str = "doc_id", per
         F.max(F.struct("n", "part")).alias("most"), F.count(F.lit(1)).alias("parts")
     )
     mixed = staged(largest.filter("parts > 1").select("token", F.col("most.part").alias("main")), "ngram_groups")
-    some = placed.join(mixed, "token")
-    one = some.filter("part != main").select(
-        "token", F.col("set_id").alias("a"), F.col("size").alias("n"), F.col("place").alias("i"), F.col("part").alias("part_a"),
-        F.col("odd").alias("odd_a"),
-    )
-    other = some.select(
-        F.col("token").alias("t"), F.col("set_id").alias("b"), F.col("size").alias("m"), F.col("place").alias("j"),
-        F.col("part").alias("part_b"), F.col("odd").alias("odd_b"), "main",
-    )
-    # No more can be shared than what stands before the common n-gram in both sets, and from it on in both.
-    most = F.least("i", "j") + F.least(F.col("n") - F.col("i"), F.col("m") - F.col("j"))
-    # Where one set has an odd number of a class and the other an even one, at least one n-gram is not shared.
-    apart = sum(F.bit_count(F.col("odd_a")[k].bitwiseXOR(F.col("odd_b")[k])) for k in range(_OUTLINE // 64))
-    suffix = F.floor((F.col("n") + F.col("m") - apart) / 2)
-    pairs = one.join(
-        other,
-        (F.col("token") == F.col("t"))
-        & (F.col("part_a") != F.col("part_b"))
-        & ((F.col("part_b") == F.col("main")) | (F.col("a") < F.col("b")))
-        & (100 * F.least("n", "m") >= percent * F.greatest("n", "m"))
-        & similar.enough(most, F.col("n"), F.col("m"))
-        & similar.enough(suffix, F.col("n"), F.col("m")),
-    ).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    pairs = _close_pairs(placed.join(mixed, "token"), similar)
     pairs = staged(pairs.distinct().join(with_leader, ["a", "b"], "left_anti"), "ngram_pairs")
     more = _verified(pairs, outlines, docs, text, similar)
     every = parts.select(F.col("vertex").alias("a"), F.col("component").alias("b")).unionByName(more)

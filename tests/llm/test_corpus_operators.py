@@ -11,7 +11,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from ledgerwise.llm import exact_dedup
+from ledgerwise.llm import exact_dedup, jaccard_join
 from ledgerwise.llm.byte_bpe import ByteBpe, encode_texts, encoding_digests
 from ledgerwise.llm.decontaminate import find_contamination
 from ledgerwise.llm.exact_dedup import distinct_texts, duplicate_groups
@@ -115,6 +115,21 @@ def test_similar_groups(spark, texts):
     assert similar_groups(docs_of(spark, [])).count() == 0
 
 
+def test_copies_edited_too_much_are_not_compared_with_each_other(spark, monkeypatch):
+    words = [f"word{i}" for i in range(300)]
+    texts = [" ".join(words)]
+    for copy in range(40):  # 40 of its 296 n-grams are its own: just too many to be similar to any other
+        edited = list(words)
+        for k in range(8):
+            edited[7 + 35 * k] = f"edit{copy}x{k}"
+        texts.append(" ".join(edited))
+    compared, verified = [], jaccard_join._verified
+    monkeypatch.setattr(jaccard_join, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verified(pairs, *rest))
+    found = similar_groups(docs_of(spark, texts)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_groups(texts)
+    assert sum(compared) < 2 * len(texts)
+
+
 def test_language_and_quality(spark):
     junk = [" ".join(f"{w}$$$" for w in prose(i, 40).split()) for i in range(60)]
     good = [prose(i, 40) for i in range(60)] + [prose(i, 40, FRENCH) for i in range(60)]
