@@ -44,6 +44,11 @@ def test_no_single_task_window_or_exchange(bank, name):
     assert "SinglePartition" not in plan
 
 
+def test_alerts_read_the_raw_ledger_only_to_store_candidates(bank):
+    plan = plan_of(anomalies.transaction_anomalies(bank))
+    assert "alert_candidates" in plan and "transactions.parquet" not in plan
+
+
 def test_filters_and_columns_reach_the_scan(bank):
     plan = plan_of(anomalies.amount_outliers(bank))
     assert "GreaterThan(amount,0.00)" in plan
