@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerwise.operators.lineage import pin
 from ledgerwise.plans import integrity, loads, transfers
-from ledgerwise.plans.manifest import REPORTS
+from ledgerwise.plans.manifest import write_reports
 from ledgerwise.sources import writers
 from ledgerwise.sources.loader import Bank
 from ledgerwise.sources.schema import BANK_TABLES
@@ -78,8 +78,8 @@ def close_day(bank: Bank, output: str, requests: DataFrame | None = None, change
     posted[CLOSING] = closing_balances(bank, settled, statuses)
     books = Bank(spark, version)
     posted["violations"] = integrity.all_violations(books)
-    posted |= {os.path.join("reports", name): report(books) for name, report in REPORTS.items()}
     for name, rows in posted.items():
         writers.write_table(rows, version, name)
+    write_reports(books, os.path.join(version, "reports"))
     writers.publish(spark, version)
     return version

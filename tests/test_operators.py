@@ -5,6 +5,8 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from bankdata import make_bank, tx
+from ledgerwise.functions.ledger import ledger, with_distinct_ledger
 from ledgerwise.operators.ranking import RankSpec, ntile, rank_columns, row_numbers
 
 
@@ -38,3 +40,13 @@ def test_ntile_sizes(spark, n, buckets):
     want = sorted(map(tuple, df.select(F.ntile(buckets).over(Window.orderBy("id")).alias("q"), "id").collect()))
     got = row_numbers(df, [F.col("id")], out="rn", total="n")
     assert sorted(map(tuple, got.select(ntile("rn", "n", buckets).alias("q"), "id").collect())) == want
+
+
+def test_a_distinct_ledger_has_each_row_once_and_is_stored_once(spark):
+    rows = [tx(i, 1 + i % 3, 10 + i) for i in range(6)]
+    bank = make_bank(spark, transactions=rows + rows[:4])
+    once = with_distinct_ledger(bank, "amount")
+    assert sorted(r.id for r in once.transactions.collect()) == list(range(6))
+    assert with_distinct_ledger(once, "amount") is once
+    assert ledger(once, "amount").count() == 6
+    assert not once.replace(transactions=bank.transactions).distinct_ledger

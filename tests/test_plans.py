@@ -44,9 +44,9 @@ def test_no_single_task_window_or_exchange(bank, name):
     assert "SinglePartition" not in plan
 
 
-def test_alerts_read_the_raw_ledger_only_to_store_candidates(bank):
+def test_alerts_remove_repeats_from_the_ledger_once(bank):
     plan = plan_of(anomalies.transaction_anomalies(bank))
-    assert "alert_candidates" in plan and "transactions.parquet" not in plan
+    assert "distinct_ledger" in plan and "transactions.parquet" not in plan
 
 
 def test_filters_and_columns_reach_the_scan(bank):
