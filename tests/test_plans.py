@@ -49,6 +49,20 @@ def test_alerts_remove_repeats_from_the_ledger_once(bank):
     assert "distinct_ledger" in plan and "transactions.parquet" not in plan
 
 
+def test_removing_repeats_shuffles_the_ledger_once(bank, monkeypatch):
+    from ledgerwise.functions import ledger
+
+    written = []
+    monkeypatch.setattr(ledger, "stored", lambda rows, job: written.append(rows) or rows)
+    ledger.with_distinct_ledger(bank, "amount")
+    assert written[0]._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_alerts_meet_bursts_and_accounts_in_one_join(bank):
+    joins = [line for line in plan_of(anomalies.transaction_anomalies(bank)).splitlines() if "Join [account_id" in line]
+    assert len(joins) == 1
+
+
 def test_filters_and_columns_reach_the_scan(bank):
     plan = plan_of(anomalies.amount_outliers(bank))
     assert "GreaterThan(amount,0.00)" in plan
