@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwise.operators.lineage import pin
+from ledgerwise.operators.lineage import pin, stored
 from ledgerwise.plans import integrity, loads, transfers
 from ledgerwise.plans.manifest import write_reports
 from ledgerwise.sources import writers
@@ -63,12 +63,12 @@ def close_day(bank: Bank, output: str, requests: DataFrame | None = None, change
     first = pin(first)
     accounts = bank.accounts.join(first, "id").withColumn("statut", F.col("opening.statut")).select(bank.accounts.columns)
     settled = transfers.settle_transfers(bank.replace(accounts=accounts), requests, changes)
-    numbered = pin(transfers.accepted_transfers(settled, bank, requests))
+    numbered = stored(transfers.accepted_transfers(settled, bank, requests), "numbered_transfers")
     statuses = pin(transfers.set_account_status(bank, changes))
 
     version = writers.new_version(output)
     posted = transfers.posted_tables(bank, settled, numbered, statuses)
-    loads.write_clustered(posted.pop("transactions"), version)  # the reports below read the folders they need
+    ledger = loads.write_by_account(posted.pop("transactions"), version)
     for name in BANK_TABLES:
         if name != "transactions":
             writers.write_table(posted.pop(name) if name in posted else bank.table(name), version, name)
@@ -80,6 +80,6 @@ def close_day(bank: Bank, output: str, requests: DataFrame | None = None, change
     posted["violations"] = integrity.all_violations(books)
     for name, rows in posted.items():
         writers.write_table(rows, version, name)
-    write_reports(books, os.path.join(version, "reports"))
+    write_reports(books.with_distinct(ledger), os.path.join(version, "reports"))
     writers.publish(spark, version)
     return version

@@ -83,6 +83,19 @@ def test_each_close_starts_from_the_last_and_decides_new_requests_only(spark, tm
     assert close(late) == ({1: (20, 0, "active"), 2: (65, 0, "blocked"), 3: (15, 0, "active")}, {})
 
 
+def test_a_close_stores_its_ledger_once(spark, tmp_path, monkeypatch):
+    from ledgerwise.functions import ledger
+
+    bank = make_bank(
+        spark, accounts=[account(1, 100), account(2, 0)], customers=[customer(1), customer(2)], transaction_types=TYPES,
+        transactions=[tx(1, 1, 5), tx(1, 1, 5)], transfer_requests=[request(1, 1, 2, 60)], account_status_changes=[],
+    )
+    monkeypatch.delattr(ledger, "stored")  # the reports need no ledger of their own
+    version = close_day(bank, str(tmp_path))
+    (best, other) = spark.read.parquet(f"{version}/reports/top_customers.parquet").orderBy("rang").collect()
+    assert (best.nb_transactions, other.nb_transactions) == (2, 1)
+
+
 def all_accounts_restrict(bank):
     return deletes.delete_restrict(bank, "accounts", bank.accounts.select("id"))
 

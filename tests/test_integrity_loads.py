@@ -11,7 +11,7 @@ from bankdata import TYPES, T0, account, customer, make_bank, tx
 from datapaths import data_dir
 from ledgerwise import load_bank
 from ledgerwise.plans import deletes, integrity, loads
-from ledgerwise.sources.loader import SchemaMismatch, read_table
+from ledgerwise.sources.loader import Bank, SchemaMismatch, read_table
 
 
 def faulty_bank(spark):
@@ -153,3 +153,12 @@ def test_integrity_report_adds_up_the_checks(spark):
     for r in integrity.all_violations(b).collect():
         want[(r["table_name"], r["rule"])] = want.get((r["table_name"], r["rule"]), 0) + 1
     assert report == want and report
+
+
+def test_a_ledger_by_account_keeps_repeats_and_knows_them(spark, tmp_path):
+    rows = [tx(i, 1 + i % 3, 10 + i) for i in range(6)]
+    bank = make_bank(spark, transactions=rows + rows[:4])
+    once = loads.write_by_account(bank.transactions, str(tmp_path))
+    assert sorted(r.id for r in once.collect()) == list(range(6))
+    assert "Exchange" not in once._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.id for r in Bank(spark, str(tmp_path)).transactions.collect()) == sorted([*range(6), *range(4)])
