@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwise.functions.text import id_text
+from ledgerwise.operators.lineage import stored
 from ledgerwise.sources import writers
 from ledgerwise.sources.schema import (
     BANK_TABLES,
@@ -170,18 +171,23 @@ def check_unique(bank, tables: Iterable[str] = tuple(UNIQUE_COLUMNS)) -> DataFra
 def check_foreign_keys(bank, tables: Iterable[str] = BANK_TABLES) -> DataFrame:
     """References to rows that do not exist; a null reference passes.
 
-    Each column's different values are checked first, so a value that very many
-    rows share costs no more than any other. Only rows of missing ones are fetched.
+    Each column's different values are checked first, and the missing ones are
+    stored. Only their rows are fetched then, so a value that very many rows
+    share costs no more than any other: without a missing one the rows stay
+    where they are, and a plain table lets a busy value's rows be split.
     """
     wanted = set(tables)
-    parts = []
-    for child, col, parent, _policy in FOREIGN_KEYS:
-        if child not in wanted:
-            continue
-        rows = bank.table(child)
-        used = rows.select(F.col(col).alias("_ref")).filter(F.col("_ref").isNotNull()).distinct()
+    references = [(child, col, parent) for child, col, parent, _policy in FOREIGN_KEYS if child in wanted]
+    lost = []
+    for child, col, parent in references:
+        used = bank.table(child).select(F.col(col).alias("_ref")).filter(F.col("_ref").isNotNull()).distinct()
         missing = used.join(bank.table(parent).select(F.col("id").alias("_ref")), "_ref", "left_anti")
-        orphans = rows.join(missing, rows[col] == missing["_ref"], "left_semi")
+        lost.append(missing.select(F.lit(f"{child}.{col}").alias("_of"), "_ref"))
+    missing = stored(_union(lost), "missing_references")
+    parts = []
+    for child, col, _parent in references:
+        rows, of = bank.table(child), missing.filter(F.col("_of") == f"{child}.{col}").select("_ref")
+        orphans = rows.join(of, rows[col] == of["_ref"], "left_semi")
         parts.append(
             orphans.select(F.lit(child).alias("table_name"), key_of(child), F.lit(f"fk:{col}").alias("rule"))
         )

@@ -58,6 +58,12 @@ def test_removing_repeats_shuffles_the_ledger_once(bank, monkeypatch):
     assert written[0]._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
 
 
+def test_references_are_checked_without_shuffling_the_rows_that_hold_them(bank):
+    plan = integrity.check_foreign_keys(bank)._jdf.queryExecution().executedPlan().toString()
+    assert "missing_references" in plan
+    assert plan.count("Exchange hashpartitioning(") == 1  # of the rows found
+
+
 def test_alerts_meet_bursts_and_accounts_in_one_join(bank):
     joins = [line for line in plan_of(anomalies.transaction_anomalies(bank)).splitlines() if "Join [account_id" in line]
     assert len(joins) == 1
