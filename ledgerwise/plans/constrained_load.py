@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwise.operators.lineage import pin
+from ledgerwise.operators.lineage import pin, stored
 from ledgerwise.plans.integrity import UNIQUE_COLLATION, broken_rules, key_of, row_rules
 from ledgerwise.sources import writers
 from ledgerwise.sources.loader import Bank, empty_table
@@ -39,7 +39,8 @@ def _mark_orphans(rows: DataFrame, table: str, loaded: Bank) -> DataFrame:
     references = [(column, parent) for child, column, parent, _ in FOREIGN_KEYS if child == table != parent]
     for column, parent in references:
         used = rows.select(F.col(column).alias("_ref")).filter("_ref is not null").distinct()
-        missing = pin(used.join(loaded.table(parent).select(F.col("id").alias("_ref")), "_ref", "left_anti"))
+        # As a stored table it is known to be small, so the rows aren't shuffled to meet it.
+        missing = stored(used.join(loaded.table(parent).select(F.col("id").alias("_ref")), "_ref", "left_anti"), "missing_references")
         missing = missing.withColumn("_missing", F.lit(True))
         rows = rows.join(missing, rows[column] == missing["_ref"], "left")
         rows = rows.withColumn("_orphan", F.col("_orphan") | F.coalesce("_missing", F.lit(False))).drop("_ref", "_missing")

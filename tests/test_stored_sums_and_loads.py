@@ -140,3 +140,19 @@ def test_batches_load_as_if_row_by_row(spark, tmp_path):
         for table in ("customers", "accounts", "transactions", "audit_logs"):
             assert sorted(map(repr, loaded.table(table).collect())) == sorted(map(repr, held[table]))
     assert integrity.all_violations(loaded).isEmpty()
+
+
+def test_rows_are_not_shuffled_to_find_orphans(spark, monkeypatch):
+    plans, pin = [], constrained_load.pin
+    monkeypatch.setattr(
+        constrained_load, "pin", lambda rows: plans.append(rows._jdf.queryExecution().sparkPlan().toString()) or pin(rows)
+    )
+    cards = spark.range(100_000).selectExpr("id", "id % 10 AS account_id", "false AS _orphan")
+    loaded = Bank.from_frames(spark, {"accounts": spark.range(1, 10).toDF("id")})
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    try:
+        marked = constrained_load._mark_orphans(cards, "cards", loaded)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plans[-1] and "SortMergeJoin" not in plans[-1]
+    assert marked.filter("_orphan").count() == marked.filter("account_id = 0").count() == 10_000
